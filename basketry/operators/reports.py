@@ -28,13 +28,13 @@ def sales_kpis(tx: DataFrame) -> DataFrame:
         F.sum(line_amount()).alias("_rev"),
         F.count_distinct("InvoiceNo").alias("orders"),
         F.count_distinct("CustomerID").alias("customers"),
-        F.avg("TotalAmount").alias("avg_line_amount"),
+        F.count(F.lit(1)).alias("_lines"),
         F.count_distinct("Date").alias("_days"),
     ).select(
         F.col("_rev").cast("double").alias("revenue"),
         F.col("orders").cast("long"),
         F.col("customers").cast("long"),
-        F.col("avg_line_amount").cast("double"),
+        (F.col("_rev").cast("double") / F.col("_lines")).alias("avg_line_amount"),
         F.try_divide(F.col("_rev").cast("double"), F.col("_days").cast("double")).alias("avg_daily_revenue"),
     )
 

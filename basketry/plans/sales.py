@@ -153,30 +153,33 @@ WHERE Quantity > 0 AND UnitPrice > 0
 
 WITH_CLEANED = f"WITH cleaned AS ({CLEANED_LINES_SQL})"
 
-CUSTOMER_RFM_CTE = """
-base AS (
+def rfm_cte(source: str = "cleaned", p: str = "") -> str:
+    """RFM scores over the lines in CTE ``source``; CTE names get prefix ``p``
+    and the result is ``{p}rfm``."""
+    return f"""
+{p}base AS (
   SELECT CustomerID, max(InvoiceDate) AS last_ts, count(DISTINCT InvoiceNo) AS Frequency,
          sum(Quantity * UnitPrice) AS monetary_exact
-  FROM cleaned GROUP BY CustomerID),
-snap AS (SELECT max(InvoiceDate) + INTERVAL 1 DAY AS snapshot FROM cleaned),
-rec AS (
+  FROM {source} GROUP BY CustomerID),
+{p}snap AS (SELECT max(InvoiceDate) + INTERVAL 1 DAY AS snapshot FROM {source}),
+{p}rec AS (
   SELECT CustomerID,
          CAST(floor(date_diff('microsecond', last_ts, snapshot) / 86400000000.0) AS INTEGER) AS Recency,
          CAST(Frequency AS BIGINT) AS Frequency, CAST(monetary_exact AS DOUBLE) AS Monetary, monetary_exact
-  FROM base, snap),
-edges AS (SELECT quantile_cont(Recency, [0.2, 0.4, 0.6, 0.8]) AS e FROM rec),
-ranked AS (
-  SELECT rec.*, count(*) OVER () AS n,
+  FROM {p}base, {p}snap),
+{p}edges AS (SELECT quantile_cont(Recency, [0.2, 0.4, 0.6, 0.8]) AS e FROM {p}rec),
+{p}ranked AS (
+  SELECT {p}rec.*, count(*) OVER () AS n,
          row_number() OVER (ORDER BY Frequency, CustomerID) AS rf,
          row_number() OVER (ORDER BY monetary_exact, CustomerID) AS rm,
          5 - ((Recency > e[1])::INT + (Recency > e[2])::INT + (Recency > e[3])::INT + (Recency > e[4])::INT) AS R_Score
-  FROM rec, edges),
-scored AS (
+  FROM {p}rec, {p}edges),
+{p}scored AS (
   SELECT CustomerID, Recency, Frequency, Monetary, CAST(R_Score AS INTEGER) AS R_Score,
          CAST(CASE WHEN n = 1 THEN 1 ELSE greatest(1, ceil(5.0 * (rf - 1) / (n - 1))) END AS INTEGER) AS F_Score,
          CAST(CASE WHEN n = 1 THEN 1 ELSE greatest(1, ceil(5.0 * (rm - 1) / (n - 1))) END AS INTEGER) AS M_Score
-  FROM ranked),
-rfm AS (
+  FROM {p}ranked),
+{p}rfm AS (
   SELECT CustomerID, Recency, Frequency, Monetary, R_Score, F_Score, M_Score,
          CAST(R_Score + F_Score + M_Score AS INTEGER) AS RFM_Score,
          CASE WHEN R_Score + F_Score + M_Score >= 13 THEN 'Champions'
@@ -185,9 +188,12 @@ rfm AS (
               WHEN R_Score <= 2 AND F_Score >= 3 THEN 'At-Risk'
               WHEN R_Score = 1 AND F_Score = 1 THEN 'Lost'
               ELSE 'Others' END AS Segment
-  FROM scored)
+  FROM {p}scored)
 """
 
+
+CUSTOMER_RFM_CTE = rfm_cte()
+
 WITH_RFM = f"{WITH_CLEANED}, {CUSTOMER_RFM_CTE}"
 
 DAILY_REVENUE_CTE = """
@@ -260,7 +266,7 @@ SALES_KPIS_SQL = f"""{WITH_CLEANED}
 SELECT CAST(sum(Quantity * UnitPrice) AS DOUBLE) AS revenue,
        CAST(count(DISTINCT InvoiceNo) AS BIGINT) AS orders,
        CAST(count(DISTINCT CustomerID) AS BIGINT) AS customers,
-       CAST(avg(TotalAmount) AS DOUBLE) AS avg_line_amount,
+       CAST(sum(Quantity * UnitPrice) AS DOUBLE) / count(*) AS avg_line_amount,
        CAST(sum(Quantity * UnitPrice) AS DOUBLE) / count(DISTINCT Date) AS avg_daily_revenue
 FROM cleaned"""
 
