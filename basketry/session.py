@@ -48,3 +48,30 @@ def job_dir(spark: SparkSession, name: str, run_id: str | None = None) -> str:
     """A fresh folder for one run of a job below the shared folder."""
     run_id = run_id or uuid.uuid4().hex[:12]
     return os.path.join(shared_dir(spark), "basketry", name, run_id)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``basketry`` importable in Python workers (for pandas UDFs).
+
+    Zips the installed package into the shared folder once per session and
+    registers it with ``addPyFile``, which copies it to every executor.
+    """
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(job_dir(spark, "python"), "basketry.zip")
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.join("basketry", os.path.relpath(path, root)))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)
