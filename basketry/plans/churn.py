@@ -3,17 +3,20 @@ and explanations."""
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.columns import materialize
-from basketry.operators import churn, rfm
+from basketry.operators import churn, churn_model, rfm
 from basketry.plans.sales import WITH_CLEANED, cleaned_lines, rfm_cte
 from basketry.session import job_dir
 from basketry.sources.tables import write_stage
 
+log = logging.getLogger(__name__)
+
 
 def churn_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Churn features with RFM scores over all lines (the label period
@@ -50,6 +53,84 @@ def stratified_folds(spark: SparkSession, base_dir: str) -> DataFrame:
     return churn.stratified_folds(split.filter(F.col("split") == "train"))
 
 
+def _split_features(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    feats = materialize(churn_feature_table(spark, base_dir))
+    split = materialize(churn.stratified_split(feats))
+    train = feats.join(split.filter(F.col("split") == "train").select("CustomerID"), "CustomerID")
+    test = feats.join(split.filter(F.col("split") == "test").select("CustomerID"), "CustomerID")
+    return feats, train, test
+
+
+def _fit(spark: SparkSession, train: DataFrame, tune: bool) -> churn_model.GBTClassificationModel:
+    params = churn_model.TreeParams()
+    if tune and train.count() > 200:
+        folds = churn.stratified_folds(train)
+        params = churn_model.best_params(churn_model.tune(train, folds))
+    return churn_model.train_gbt(train, params)
+
+
+def train_churn_model(spark: SparkSession, base_dir: str, tune: bool = False, out_dir: str | None = None) -> DataFrame:
+    """Fit boosted trees on the training split, save the model and report
+    test-set AUC, precision in the top 20% and accuracy."""
+    out_dir = out_dir or job_dir(spark, "train_churn_model")
+    _, train, test = _split_features(spark, base_dir)
+    model = _fit(spark, train, tune)
+    model.write().overwrite().save(os.path.join(out_dir, "churn_model"))
+    metrics = churn_model.evaluate(model, test)
+    row = (train.count(), test.count(), metrics["test_auc"], metrics["test_precision_at_20"], metrics["test_accuracy"])
+    return spark.createDataFrame(
+        [row], "n_train bigint, n_test bigint, test_auc double, test_precision_at_20 double, test_accuracy double"
+    )
+
+
+def score_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    feats, train, _ = _split_features(spark, base_dir)
+    return churn_model.score(_fit(spark, train, False), feats)
+
+
+def tune_churn_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seeded 20-trial search over 3 stratified folds of the training split;
+    no rows when the training split has 200 rows or fewer."""
+    _, train, _ = _split_features(spark, base_dir)
+    if train.count() <= 200:
+        return spark.createDataFrame(
+            [], "trial int, n_trees int, max_depth int, learning_rate double, row_sample double, "
+            "col_sample double, mean_cv_auc double, is_best boolean"
+        )
+    return churn_model.tune(train, churn.stratified_folds(train))
+
+
+def shap_values(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or job_dir(spark, "shap_values")
+    _, train, _ = _split_features(spark, base_dir)
+    model = _fit(spark, train, False)
+    return churn_model.shap_values(model, train, os.path.join(out_dir, "churn_model"))
+
+
+def predict_churn(spark: SparkSession, base_dir: str, tune: bool = False, out_dir: str | None = None) -> DataFrame:
+    """Churn stage: write features with labels, train on the stratified 80%,
+    log test metrics, save the model and per-feature contributions, write
+    and return the banded scores of every customer."""
+    out_dir = out_dir or job_dir(spark, "predict_churn")
+    feats = churn_feature_table(spark, base_dir)
+    write_stage(feats, os.path.join(out_dir, "churn_features"))
+    feats = spark.read.parquet(os.path.join(out_dir, "churn_features"))
+    split = materialize(churn.stratified_split(feats))
+    train = feats.join(split.filter(F.col("split") == "train").select("CustomerID"), "CustomerID")
+    test = feats.join(split.filter(F.col("split") == "test").select("CustomerID"), "CustomerID")
+    model = _fit(spark, train, tune)
+    model_path = os.path.join(out_dir, "churn_model")
+    test_scores = churn_model.score(model, test)
+    log.info("test AUC %s (target 0.88)", churn.roc_auc(test_scores).first()["auc"])
+    log.info("test precision in the top 20%% %s (target 0.75)", churn.precision_at_k(test_scores).first()["precision"])
+    log.info("confusion matrix %s", [tuple(r) for r in churn.confusion_matrix(test_scores).collect()])
+    log.info("classification report %s", [tuple(r) for r in churn.classification_report(test_scores).collect()])
+    write_stage(churn_model.shap_values(model, train, model_path), os.path.join(out_dir, "feature_contributions"))
+    bands = churn.churn_risk_bands(churn_model.score(model, feats))
+    write_stage(bands, os.path.join(out_dir, "churn_scores"))
+    return spark.read.parquet(os.path.join(out_dir, "churn_scores"))
+
+
 # ------------------------------------------------------ reference SQL
 
 
