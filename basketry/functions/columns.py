@@ -58,4 +58,9 @@ def materialize(df: DataFrame) -> DataFrame:
     from basketry.session import shared_dir
 
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Without the cache, writing the checkpoint would compute ``df`` again.
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

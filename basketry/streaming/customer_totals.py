@@ -76,7 +76,7 @@ def merge_batch(spark: SparkSession, raw_batch: DataFrame, state_dir: str) -> in
     new = materialize(new)
     added = new.count()
     if added:
-        new.write.mode("append").partitionBy("bucket").parquet(lines_path)
+        new.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(lines_path)
     lines = spark.read.parquet(lines_path).filter(F.col("bucket").isin(touched))
     totals = lines.groupBy("CustomerID", "bucket").agg(
         F.min("InvoiceDate").alias("first_purchase"),
