@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.functions.columns import line_amount, round_half_even, stable_hash
+from basketry.functions.columns import line_amount, materialize, round_half_even, stable_hash
 from basketry.functions.ordering import ordered_index
 
 WEEKDAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
@@ -144,8 +144,8 @@ def exact_quantile(values: DataFrame, column: str, q: float) -> Column:
     counts = values.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("_v")).agg(
         F.count(F.lit(1)).alias("_c")
     )
-    cum = ordered_index(counts, [F.col("_v")], name="_i", sums={"_cum": F.col("_c")})
-    n = counts.select(F.sum("_c")).scalar()
+    cum = materialize(ordered_index(counts, [F.col("_v")], name="_i", sums={"_cum": F.col("_c")}))
+    n = cum.select(F.sum("_c")).scalar()
     h = (n - 1).cast("double") * F.lit(q)
     lo_pos = F.floor(h)
     # The value at 0-based position p is the first one whose running count exceeds p.
