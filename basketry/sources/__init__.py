@@ -6,6 +6,7 @@ from basketry.sources.tables import (
     read_stage,
     read_stock_on_hand,
     read_table,
+    read_transactions,
     read_upload_files,
     write_stage,
 )
@@ -16,6 +17,7 @@ __all__ = [
     "read_stage",
     "read_stock_on_hand",
     "read_table",
+    "read_transactions",
     "read_upload_files",
     "write_stage",
 ]

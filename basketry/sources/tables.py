@@ -93,6 +93,30 @@ def read_scenarios(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "scenarios", SCENARIOS_SCHEMA)
 
 
+CSV_LINES_SCHEMA = T.StructType(
+    [f for f in INVOICE_LINES_SCHEMA.fields if f.name != "ingested_at"] + [T.StructField("_corrupt", T.StringType())]
+)
+
+
+def read_transactions(spark: SparkSession, path: str, date_format: str = "M/d/yyyy H:mm") -> DataFrame:
+    """Invoice lines from Latin-1 CSV files with a header.
+
+    Quoted fields may hold commas and doubled quotes.  Lines that do not fit
+    the schema keep their text in ``_corrupt`` (the other columns null), so
+    callers can quarantine them instead of failing the read."""
+    return (
+        spark.read.schema(CSV_LINES_SCHEMA)
+        .option("header", True)
+        .option("encoding", "ISO-8859-1")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("timestampNTZFormat", date_format)
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "_corrupt")
+        .csv(path)
+    )
+
+
 def read_stage(spark: SparkSession, *paths: str, fmt: str = "parquet") -> DataFrame:
     """Read the first stage table that exists, e.g. an ensemble forecast
     before the plain seasonal one.  Other read errors propagate."""

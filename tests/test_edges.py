@@ -236,3 +236,25 @@ def test_precision_at_k_and_auc_on_ties(spark):
     assert p.m == 1 and p.precision == 1.0
     curve = {r.threshold: (r.fpr, r.tpr) for r in churn.roc_curve(df).collect()}
     assert curve[0.9] == (1 / 3, 1 / 2) and curve[0.1] == (1.0, 1.0)
+
+
+def test_latin1_csv_reader_and_csv_round_trip(spark, tmp_path):
+    from basketry.sources.tables import read_transactions, write_stage
+
+    # Made-up export for the test: a pound sign in Latin-1 and a quoted field.
+    text = (
+        "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\n"
+        '536365,85123A,"x ""y"", z",6,12/1/2010 8:26,2.55,17850.0,United Kingdom\n'
+        "536366,22633,GIFT £5,6,12/1/2010 8:28,1.85,,France\n"
+    ).encode("latin-1")
+    src = tmp_path / "lines.csv"
+    src.write_bytes(text)
+    rows = {r.InvoiceNo: r for r in read_transactions(spark, str(src)).collect()}
+    assert rows["536365"].Description == 'x "y", z' and rows["536365"].CustomerID == 17850.0
+    assert rows["536365"].InvoiceDate == dt.datetime(2010, 12, 1, 8, 26)
+    assert rows["536366"].Description == "GIFT £5" and rows["536366"].CustomerID is None
+    out = str(tmp_path / "export")
+    df = spark.createDataFrame([("A", 'say "hi", ok', 1.5)], "k string, d string, v double")
+    write_stage(df, out, fmt="csv")
+    back = spark.read.option("header", True).option("escape", '"').csv(out).collect()
+    assert [tuple(r) for r in back] == [("A", 'say "hi", ok', "1.5")]
