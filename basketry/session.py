@@ -56,22 +56,33 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make ``basketry`` importable in Python workers (for pandas UDFs).
 
-    Zips the installed package into the shared folder once per session and
-    registers it with ``addPyFile``, which copies it to every executor.
+    Zips the package in memory, writes it below the shared folder through
+    Spark's Hadoop file system (any URI the cluster can read), and registers
+    it with ``addPyFile``, which copies it to every executor.  Once per
+    session.
     """
+    import io
     import zipfile
 
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(job_dir(spark, "python"), "basketry.zip")
-    os.makedirs(os.path.dirname(target), exist_ok=True)
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(root):
             for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith(".py"):
                     path = os.path.join(folder, name)
                     zf.write(path, os.path.join("basketry", os.path.relpath(path, root)))
+    target = job_dir(spark, "python") + "/basketry.zip"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(target)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)
