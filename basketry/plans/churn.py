@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 
 def churn_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Churn features with RFM scores over all lines (the label period
-    included), as the original stage computes them."""
+    included), the way the churn stage scores customers."""
     tx = cleaned_lines(spark, base_dir)
     return churn.churn_features(tx, rfm.rfm_segments(tx))
 
