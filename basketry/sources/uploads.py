@@ -28,19 +28,6 @@ INTEGER = r"^[+-]?[0-9]+$"
 NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 DATE_FORMAT = "M/d/yyyy H:mm"
 
-REPORT_COLUMNS = [
-    "file_id",
-    "file_name",
-    "resent",
-    "data_lines",
-    "valid_lines",
-    "invalid_lines",
-    "bad_fields",
-    "bad_quantity",
-    "bad_date",
-    "bad_price",
-]
-
 
 def mark_resent(files: DataFrame) -> DataFrame:
     """``resent`` is true when an earlier-received file (by time, then id)
