@@ -87,17 +87,27 @@ class Model:
 
 
 def fit(profiles: np.ndarray, labels: list[str], ridge: float = 0.5) -> Model:
-    """Fit one least-squares classifier per code bit, all with the same factorisation."""
+    """Fit one least-squares classifier per code bit, all from the same normal equations.
+
+    Rows are summed up in slices, so only the equations are held beside them.
+    """
     languages = sorted(set(labels))
     codes = codewords(len(languages))
-    target = codes[[languages.index(x) for x in labels]]
-    share = np.bincount([languages.index(x) for x in labels], minlength=len(languages))
-    balance = np.sqrt(1.0 / share[[languages.index(x) for x in labels]])[:, None] * np.sqrt(len(labels) / len(languages))
-    full = np.hstack([profiles, np.ones((len(profiles), 1), np.float32)]) * balance.astype(np.float32)
-    gram = full.T @ full + ridge * np.eye(full.shape[1], dtype=np.float32)
-    weights = np.linalg.solve(gram, full.T @ (target * balance).astype(np.float32))
-    right = (profiles @ weights[:-1] + weights[-1]) * target > 0
-    each = np.array([right[[x == k for x in labels]].mean(0) for k in languages])
+    own = np.array([languages.index(x) for x in labels])
+    balance = len(labels) / (len(languages) * np.bincount(own, minlength=len(languages)))
+    width = profiles.shape[1] + 1
+    gram, right_side = ridge * np.eye(width, dtype=np.float32), np.zeros((width, codes.shape[1]), np.float32)
+    slices = [slice(i, i + 512) for i in range(0, len(own), 512)]
+    full = lambda rows: np.hstack([profiles[rows], np.ones((len(own[rows]), 1))]).astype(np.float32)
+    for rows in slices:
+        x = full(rows)
+        weighted = (x * balance[own[rows], None].astype(np.float32)).T
+        gram += weighted @ x
+        right_side += weighted @ codes[own[rows]].astype(np.float32)
+    weights = np.linalg.solve(gram, right_side)
+    del gram
+    right = np.vstack([(full(rows) @ weights) * codes[own[rows]] > 0 for rows in slices])
+    each = np.array([right[own == k].mean(0) for k in range(len(languages))])
     trust = np.maximum(each - 0.5, 0.01)
     return Model(languages, codes, weights, trust / trust.sum(1, keepdims=True))
 
@@ -113,10 +123,13 @@ def train(docs: DataFrame, labels: DataFrame, per_language: int = PER_LANGUAGE)
                 rows = [x.astype(np.float16).tobytes() for x in part]
                 yield pa.RecordBatch.from_arrays([batch.column(1)[i : i + len(part)], pa.array(rows, pa.binary())], ["label", "profile"])
 
-    rows = sample.select("text", F.col("label").cast("string")).mapInArrow(profiles, "label string, profile binary").collect()
-    if not rows:
+    rows = sample.select("text", F.col("label").cast("string")).mapInArrow(profiles, "label string, profile binary").toArrow()
+    if not len(rows):
         return Model([UNKNOWN], codewords(1), np.zeros((CELLS + 1, 7)), np.ones((1, 7)) / 7)
-    return fit(np.array([np.frombuffer(r["profile"], np.float16) for r in rows]).astype(np.float32), [r["label"] for r in rows])
+    found = np.empty((len(rows), CELLS), np.float16)
+    for k, row in enumerate(rows.column("profile")):
+        found[k] = np.frombuffer(row.as_buffer(), np.float16)
+    return fit(found, rows.column("label").to_pylist())
 
 
 def prediction(model: Model, spark: SparkSession) -> Column:

@@ -89,7 +89,8 @@ class Model:
 
     def raw(self, x: np.ndarray) -> np.ndarray:
         """Linear part plus all pairs, by the sum-of-squares identity."""
-        return self.bias + x @ self.weight + 0.5 * ((x @ self.pair) ** 2 - x**2 @ self.pair**2).sum(1)
+        pair = self.pair.astype(np.float32)
+        return self.bias + x @ self.weight.astype(np.float32) + 0.5 * ((x @ pair) ** 2 - x**2 @ pair**2).sum(1)
 
     def scores(self, shares: np.ndarray, stats: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.raw(self.inputs(shares, stats)), -30, 30)))
@@ -107,9 +108,10 @@ def fit(shares: np.ndarray, stats: np.ndarray, labels: np.ndarray, weights: np.n
     state = [(np.zeros_like(p), np.zeros_like(p)) for p in (np.zeros(1), model.weight, model.pair)]
     weights = weights / weights.sum()
     for step in range(1, rounds + 1):
-        total = x @ model.pair
-        out = model.bias + x @ model.weight + 0.5 * (total**2 - square @ model.pair**2).sum(1)
-        error = weights * (1 / (1 + np.exp(-np.clip(out, -30, 30))) - labels)
+        pair, weight = model.pair.astype(np.float32), model.weight.astype(np.float32)
+        total = x @ pair
+        out = model.bias + x @ weight + 0.5 * (total**2 - square @ pair**2).sum(1)
+        error = (weights * (1 / (1 + np.exp(-np.clip(out, -30, 30))) - labels)).astype(np.float32)
         slopes = [
             np.array([error.sum()]),
             x.T @ error + 1e-4 * model.weight,
@@ -144,10 +146,12 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> Mod
                 rows = [a.astype("<f4").tobytes() + b.astype("<f4").tobytes() for a, b in zip(shares, stats, strict=True)]
                 yield pa.RecordBatch.from_arrays([batch.column(2)[i : i + len(rows)], pa.array(rows, pa.binary())], ["label", "inputs"])
 
-    rows = sample.select("text", "n_chars", F.col("label").cast("long")).mapInArrow(run, "label long, inputs binary").collect()
-    if not rows:
+    rows = sample.select("text", "n_chars", F.col("label").cast("long")).mapInArrow(run, "label long, inputs binary").toArrow()
+    if not len(rows):
         return None
-    x, y = np.array([np.frombuffer(r["inputs"], "<f4") for r in rows]), np.array([r["label"] for r in rows], float)
+    x, y = np.empty((len(rows), WORDS + STATS), np.float32), rows.column("label").to_numpy().astype(float)
+    for k, row in enumerate(rows.column("inputs")):
+        x[k] = np.frombuffer(row.as_buffer(), "<f4")
     share = {k: n / max(1, (y == k).sum()) for k, n in counts.items()}
     return fit(x[:, :WORDS], x[:, WORDS:].astype(float), y, np.array([share[int(k)] for k in y]))
 
