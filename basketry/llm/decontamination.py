@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from basketry.llm import sketch
 from basketry.llm.hashing import ascii_lower, mix, row_slices, span_hashes, text_bytes, window_hashes, word_spans
 from basketry.llm.storage import saved, without
-from basketry.session import ship_package
+from basketry.llm.workers import prepare_workers
 
 WINDOW = 8
 #: Share of a question's words that must lie in matching windows.
@@ -134,7 +134,7 @@ def leaked_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts.  Repeated rows count once.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     asked = benchmark.select(F.col("item_id").cast("long").alias("id"), "text").where("id is not null and text is not null")
     asked = saved(asked.mapInArrow(_windows(), SCHEMA), "question_windows").distinct()
     marks = spark.sparkContext.broadcast(sketch.summed(asked.select("hash").mapInArrow(_mark, "block long, counts binary")) > 0)

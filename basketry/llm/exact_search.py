@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.storage import saved
-from basketry.session import ship_package
+from basketry.llm.workers import prepare_workers
 
 LEAF = 128
 #: Vectors of a shard and queries of a block, about.
@@ -144,7 +144,7 @@ def top_k(vectors: DataFrame, is_query, k: int = 10) -> DataFrame:
     greatest vector.
     """
     spark = vectors.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     rows = vectors.where("vec_id is not null and vector is not null and not exists(vector, x -> x is null)").select(
         F.col("vec_id").cast("long").alias("vec_id"), F.col("vector").cast("array<long>").alias("vector"), is_query.alias("asks")
     )

@@ -29,7 +29,7 @@ from basketry.llm import sketch
 from basketry.llm.components import components
 from basketry.llm.hashing import ascii_lower, hashed_words, mix, row_slices, text_bytes, window_hashes
 from basketry.llm.storage import saved, without
-from basketry.session import ship_package
+from basketry.llm.workers import prepare_workers
 
 #: Similarity as a ratio of integers, so that the bound is exact.
 OVER, UNDER = 4, 5
@@ -220,6 +220,14 @@ def _linked(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     return full.mapInArrow(_verified, "a long, b long")
 
 
+def _undecided(lists: DataFrame, roots: DataFrame) -> DataFrame:
+    """The lists that still hold sets of different groups, with each set's group."""
+    own = lists.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    own = saved(own, "open_lists")
+    split = own.groupBy("token").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo < hi").select("token")
+    return saved(own.join(split, "token", "left_semi"), "open_lists")
+
+
 def similar_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Group documents linked by Jaccard similarity of at least 0.8 on five-word shingles.
 
@@ -230,7 +238,7 @@ def similar_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     ignored.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     described = saved(rows.mapInArrow(_describe, "doc_id long, n long, set_id long, block long, counts binary"), "shingle_counts")
     common = spark.sparkContext.broadcast(sketch.summed(described.where("block is not null")))
@@ -249,24 +257,24 @@ def similar_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     links = saved(_linked(texts, near), "links")
     roots = components(links)
 
-    # Longer lists: only sets of different groups are left to compare.
-    left = lists.where("other is null").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-    left = left.select("token", "set_id", "n", "place", F.coalesce("root", "set_id").alias("root"))
-    left = saved(left, "open_lists")
-    split = left.groupBy("token").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo < hi").select("token")
-    left = left.join(split, "token", "left_semi")
-    x, y = left.alias("x"), left.alias("y")
-    best = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
-    rest = x.join(
-        y,
-        (F.col("x.token") == F.col("y.token"))
-        & (F.col("x.root") < F.col("y.root"))
-        & ((OVER + UNDER) * best >= OVER * (F.col("x.n") + F.col("y.n"))),
-    )
-    rest = saved(rest.select(*pair("x.set_id", "y.set_id")).distinct().join(near, ["a", "b"], "left_anti"), "pairs")
-    if not rest.isEmpty():
-        more = _linked(texts, rest)
-        roots = components(links.unionByName(more))
+    # Longer lists: only sets of different groups are left to compare.  First each set meets
+    # its neighbours in another order, which joins up what the order by size kept apart.
+    longer = lists.where("other is null").select("token", "set_id", "n", "place")
+    left = _undecided(longer, roots)
+    if not left.isEmpty():
+        mixed = left.select(longer.columns).repartition("token").sortWithinPartitions("token", F.xxhash64("set_id"), "set_id")
+        mixed = mixed.mapInArrow(_neighbours, "token long, set_id long, n long, place long, other long").where("other is not null")
+        more = saved(mixed.select(*pair("set_id", "other")).distinct().join(near, ["a", "b"], "left_anti"), "pairs")
+        links, near = saved(links.unionByName(_linked(texts, more)), "links"), near.unionByName(more)
+        roots = components(links)
+        left = _undecided(left.select(longer.columns), roots)
+        x, y = left.alias("x"), left.alias("y")
+        best = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
+        reach = (OVER + UNDER) * best >= OVER * (F.col("x.n") + F.col("y.n"))
+        rest = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.root") < F.col("y.root")) & reach)
+        rest = saved(rest.select(*pair("x.set_id", "y.set_id")).distinct().join(near, ["a", "b"], "left_anti"), "pairs")
+        if not rest.isEmpty():
+            roots = components(links.unionByName(_linked(texts, rest)))
 
     placed = members.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     placed = placed.withColumn("root", F.when(F.col("n") > 0, F.coalesce("root", "set_id")))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from basketry.llm.hashing import BLOCK_BYTES, row_slices, text_bytes
 from basketry.llm.labelled import held_out, training_sample
-from basketry.session import ship_package
+from basketry.llm.workers import prepare_workers
 
 #: Cells of the hashed trigram histogram.
 CELLS = 4096
@@ -114,7 +114,7 @@ def fit(profiles: np.ndarray, labels: list[str], ridge: float = 0.5) -> Model:
 
 def train(docs: DataFrame, labels: DataFrame, per_language: int = PER_LANGUAGE) -> Model:
     """Learn from at most ``per_language`` documents of each language, none of them held out."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     sample = training_sample(docs.select("doc_id", "text"), labels, per_language)
 
     def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,7 +138,7 @@ def prediction(model: Model, spark: SparkSession) -> Column:
     A null text or one without a letter is ``und`` with score 0 and counts as
     ambiguous.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
     def run(texts: pa.Array, letters: pa.Array) -> pa.Array:

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.session import ship_package
+from basketry.llm.workers import prepare_workers
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*+)(?:>|\Z)""", re.S)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -190,6 +190,6 @@ def main_texts(pages: DataFrame) -> DataFrame:
     Returns ``page_id, url, text, n_chars``.  Repeated rows are each
     extracted; other columns are ignored.
     """
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     text = F.pandas_udf(lambda x: x.map(main_text), "string")(F.col("html"))
     return pages.select("page_id", "url", text.alias("text")).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from basketry.llm.storage import saved
-from basketry.session import ship_package
+from basketry.llm.workers import prepare_workers
 
 SEQUENCE = 2048
 END_OF_TEXT = 1
@@ -116,7 +116,7 @@ def token_pieces(docs: DataFrame, tokenizer: str) -> DataFrame:
     document, so a null or empty text is one piece of one id.  ``task`` and
     ``nth`` number the pieces of a length; write the result before packing it.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     schema = "doc_id long, start long, length long, ids binary, doc_tokens long, task long, nth long"
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(_cut(tokenizer), schema)
 

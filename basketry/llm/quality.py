@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from basketry.llm.hashing import ascii_lower, hashed_words, row_slices, text_bytes
 from basketry.llm.labelled import held_out, training_sample
-from basketry.session import ship_package
+from basketry.llm.workers import prepare_workers
 
 #: Cells of the hashed words, and length of the pair vectors.
 WORDS, RANK = 1024, 6
@@ -134,7 +134,7 @@ def _lengths(docs: DataFrame):
 
 def train(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> Model | None:
     """Learn from at most ``per_class`` labelled documents of each class, weighted back to the classes' shares."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     known = labels.where(F.col("label").isin(0, 1))
     counts = {r["label"]: r["count"] for r in known.where(~held_out()).groupBy("label").count().collect()}
     sample = training_sample(docs.select("doc_id", "text", _lengths(docs).alias("n_chars")), known, per_class)

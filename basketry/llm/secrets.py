@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.session import ship_package
+from basketry.llm.workers import prepare_workers
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
@@ -120,7 +120,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     weak ones and their parts included.  A null text counts as empty;
     repeated rows are scanned each.  Other columns are ignored.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     schema = "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(_scan, schema)
 
@@ -141,7 +141,7 @@ def remove_secrets(docs: DataFrame) -> DataFrame:
     Texts without credentials and null texts stay as they are, and so do all
     other columns.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     clean = F.pandas_udf(_clean, "string")(F.col("text"))
     changes = {"text": clean}
     if "n_chars" in docs.columns:

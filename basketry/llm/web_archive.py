@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.session import job_dir, ship_package
+from basketry.llm.workers import prepare_workers
+from basketry.session import job_dir
 
 #: Payload bytes of a segment, about; segments end between characters.
 CHUNK = 1 << 20
@@ -101,7 +102,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     to it.  ``date`` goes into every record.  Rows without a ``page_id`` are
     left out; rows that repeat one are all written.
     """
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.where("page_id is not null").select(
         F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), payload.alias("payload"), F.sha1(payload).alias("digest")
@@ -206,7 +207,7 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
     payload up to and with the chunk; those of the ``last`` chunk are the whole
     payload's.  A revisit has no payload and states its original's figures.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     schema = (
         "page_id long, chunk long, record_type string, refers_to long, stated_digest string, "
         "bytes_so_far long, digest_so_far string, last boolean, payload binary"
