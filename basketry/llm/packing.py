@@ -9,7 +9,9 @@ the n-th place that the patterns hold for it.
 
 from __future__ import annotations
 
+import gc
 import os
+import struct
 import unicodedata
 from collections.abc import Iterator
 
@@ -59,22 +61,29 @@ class WordEncoder:
     def _part(self, part: str) -> bytes:
         found = self.parts.get(part)
         if found is None:
-            symbols = part.encode().decode("latin-1").translate(self.letters)
-            found = np.array([t.id for t in self.tokenizer.model.tokenize(symbols)], "<u4").tobytes()
+            symbols = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
+            ids = [t.id for t in self.tokenizer.model.tokenize(symbols)]
+            found = struct.pack(f"<{len(ids)}I", *ids)
             self.parts[part] = found
         return found
 
     def _word(self, word: str) -> bytes:
-        if self.pattern is None or any(x in word for x in self.special):
+        if self.pattern is None or ("<" in word and any(x in word for x in self.special)):
             return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         word = word if word.isascii() else unicodedata.normalize("NFC", word)
         lower = word.lower() if "Σ" not in word and "İ" not in word else "".join(map(str.lower, word))
+        if lower.isalpha():  # one run of letters
+            return self._part(lower)
+        if lower[:-1].isalpha() and lower[-1] in ".,;:!?":
+            return self._part(lower[:-1]) + self._part(lower[-1])
         return b"".join(map(self._part, self.pattern.findall(lower)))
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian 32-bit integers."""
-        if len(self.words) > REMEMBERED or len(self.parts) > REMEMBERED:
-            self.words, self.parts = {}, {}
+        if len(self.words) > REMEMBERED:
+            self.words = {}
+        if len(self.parts) > REMEMBERED:
+            self.parts = {}
         known, words = self.words, text.replace("\n", " ").split(" ")
         try:
             return b"".join(map(known.__getitem__, words))
@@ -95,6 +104,7 @@ def _cut(path: str):
         _encoders[path] = encoder
         task, seen = TaskContext.get().partitionId(), np.zeros(SEQUENCE + 1, np.int64)
         end = np.array([END_OF_TEXT], "<u4").tobytes()
+        gc.disable()  # it would walk the millions of remembered words again and again
         for batch in batches:
             rows = []
             for key, text in zip(batch["doc_id"], batch["text"], strict=True):
@@ -105,6 +115,7 @@ def _cut(path: str):
                     rows.append((key, at // 4, length, piece, len(ids) // 4, task, seen[length]))
                     seen[length] += 1
             yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens", "task", "nth"])
+        gc.enable()
 
     return run
 
