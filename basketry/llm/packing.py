@@ -105,17 +105,19 @@ def _cut(path: str):
         task, seen = TaskContext.get().partitionId(), np.zeros(SEQUENCE + 1, np.int64)
         end = np.array([END_OF_TEXT], "<u4").tobytes()
         gc.disable()  # it would walk the millions of remembered words again and again
-        for batch in batches:
-            rows = []
-            for key, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = encoder.encode(text or "") + end
-                for at in range(0, len(ids), 4 * SEQUENCE):
-                    piece = ids[at : at + 4 * SEQUENCE]
-                    length = len(piece) // 4
-                    rows.append((key, at // 4, length, piece, len(ids) // 4, task, seen[length]))
-                    seen[length] += 1
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens", "task", "nth"])
-        gc.enable()
+        try:
+            for batch in batches:
+                rows = []
+                for key, text in zip(batch["doc_id"], batch["text"], strict=True):
+                    ids = encoder.encode(text or "") + end
+                    for at in range(0, len(ids), 4 * SEQUENCE):
+                        piece = ids[at : at + 4 * SEQUENCE]
+                        length = len(piece) // 4
+                        rows.append((key, at // 4, length, piece, len(ids) // 4, task, seen[length]))
+                        seen[length] += 1
+                yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens", "task", "nth"])
+        finally:
+            gc.enable()
 
     return run
 
