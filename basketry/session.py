@@ -5,11 +5,16 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 
-def local_session(app_name: str = "basketry", cores: int | str = "*") -> SparkSession:
-    """A local session tuned for small inputs (tests and the bench script)."""
+def local_session(app_name: str = "basketry", cores: int | str = "*", shared: str | None = None) -> SparkSession:
+    """A local session tuned for small inputs (tests and the bench script).
+
+    ``shared`` names the folder for checkpoints and written tables, unless
+    the environment's Spark settings already name one.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
@@ -22,6 +27,8 @@ def local_session(app_name: str = "basketry", cores: int | str = "*") -> SparkSe
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
     )
+    if shared and not SparkConf().get("spark.checkpoint.dir"):
+        builder = builder.config("spark.checkpoint.dir", shared)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark

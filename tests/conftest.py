@@ -8,10 +8,7 @@ from basketry.session import local_session
 
 @pytest.fixture(scope="session")
 def spark():
-    s = local_session("basketry-tests", 8)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="basketry-ckpt-"))
-    yield s
+    yield local_session("basketry-tests", 8, tempfile.mkdtemp(prefix="basketry-ckpt-"))
 
 
 @pytest.fixture(scope="session")
