@@ -332,7 +332,7 @@ ADF_TAU_MAX = 2.74
 ADF_TAU_MIN = -18.83
 ADF_TAU_STAR = -1.61
 ADF_SMALLP = [2.1659, 1.4412, 0.038269]
-ADF_LARGEP = [1.7339, 0.93202 * 1e-1, -0.12745 * 1e-1, -0.010368 * 1e-2]
+ADF_LARGEP = [1.7339, 0.93202, -0.12745, -0.010368]
 
 
 def adf_pvalue(stat: float) -> float:

@@ -101,9 +101,8 @@ def revenue_year_month(tx: DataFrame) -> DataFrame:
     """Year by month revenue, one column per month that occurs in any year,
     zero where a year lacks it."""
     per = tx.groupBy("Year", "Month").agg(F.sum(line_amount()).alias("_rev"))
-    present = list(range(1, 13))
-    pivot = per.groupBy("Year").pivot("Month", present).agg(F.first("_rev"))
-    months = [m for m in present if str(m) in pivot.columns]
+    months = sorted(r["Month"] for r in per.select("Month").distinct().collect())  # twelve at most
+    pivot = per.groupBy("Year").pivot("Month", months).agg(F.first("_rev"))
     return pivot.select(
         F.col("Year").cast("int"),
         *[F.coalesce(F.col(str(m)).cast("double"), F.lit(0.0)).alias(MONTH_NAMES[m - 1]) for m in months],

@@ -174,4 +174,5 @@ def load_uploads(spark: SparkSession, files: DataFrame, out_dir: str) -> DataFra
         todo.select("file_id", "file_name", "_digest").write.mode("append").parquet(ledger_path)
     finally:
         parsed.unpersist()
-    return spark.read.parquet(lines_path).select("file_id", "line_no", *SALE_FIELDS)
+    # The schema keeps file_id a bigint, and lets a load of bad lines alone return no rows.
+    return spark.read.schema(valid_lines(parsed).schema).parquet(lines_path).select("file_id", "line_no", *SALE_FIELDS)
