@@ -87,25 +87,33 @@ class Model:
 
 
 def fit(profiles: np.ndarray, labels: list[str], ridge: float = 0.5) -> Model:
-    """Fit one least-squares classifier per code bit, all from the same normal equations.
+    """Fit one least-squares classifier per code bit by conjugate gradients.
 
-    Rows are summed up in slices, so only the equations are held beside them.
+    Rows are read in slices, so little is held beside them.
     """
     languages = sorted(set(labels))
-    codes = codewords(len(languages))
+    codes = codewords(len(languages)).astype(np.float32)
     own = np.array([languages.index(x) for x in labels])
-    balance = len(labels) / (len(languages) * np.bincount(own, minlength=len(languages)))
-    width = profiles.shape[1] + 1
-    gram, right_side = ridge * np.eye(width, dtype=np.float32), np.zeros((width, codes.shape[1]), np.float32)
-    slices = [slice(i, i + 512) for i in range(0, len(own), 512)]
-    full = lambda rows: np.hstack([profiles[rows], np.ones((len(own[rows]), 1))]).astype(np.float32)
-    for rows in slices:
-        x = full(rows)
-        weighted = (x * balance[own[rows], None].astype(np.float32)).T
-        gram += weighted @ x
-        right_side += weighted @ codes[own[rows]].astype(np.float32)
-    weights = np.linalg.solve(gram, right_side)
-    del gram
+    balance = (len(labels) / (len(languages) * np.bincount(own, minlength=len(languages)))).astype(np.float32)
+    slices = [slice(i, i + 256) for i in range(0, len(own), 256)]
+    full = lambda rows: np.hstack([profiles[rows], np.ones((len(own[rows]), 1), np.float16)]).astype(np.float32)
+
+    def applied(values: np.ndarray) -> np.ndarray:
+        total = ridge * values
+        for rows in slices:
+            x = full(rows)
+            total += x.T @ (balance[own[rows], None] * (x @ values))
+        return total
+
+    rest = sum(full(rows).T @ (balance[own[rows], None] * codes[own[rows]]) for rows in slices)
+    weights, step, size = np.zeros_like(rest), rest.copy(), (rest**2).sum(0)
+    for _ in range(40):
+        image = applied(step)
+        rate = size / np.maximum((step * image).sum(0), 1e-30)
+        weights += rate * step
+        rest = rest - rate * image
+        size, before = (rest**2).sum(0), size
+        step = rest + size / np.maximum(before, 1e-30) * step
     right = np.vstack([(full(rows) @ weights) * codes[own[rows]] > 0 for rows in slices])
     each = np.array([right[own == k].mean(0) for k in range(len(languages))])
     trust = np.maximum(each - 0.5, 0.01)
@@ -129,7 +137,9 @@ def train(docs: DataFrame, labels: DataFrame, per_language: int = PER_LANGUAGE)
     found = np.empty((len(rows), CELLS), np.float16)
     for k, row in enumerate(rows.column("profile")):
         found[k] = np.frombuffer(row.as_buffer(), np.float16)
-    return fit(found, rows.column("label").to_pylist())
+    labels = rows.column("label").to_pylist()
+    del rows, row
+    return fit(found, labels)
 
 
 def prediction(model: Model, spark: SparkSession) -> Column:
