@@ -28,7 +28,7 @@ from basketry.llm.workers import prepare_workers
 
 SEQUENCE = 2048
 END_OF_TEXT = 1
-#: Words that a Python worker remembers, at most.
+#: Words that a task remembers, at most.
 REMEMBERED = 1_500_000
 
 
@@ -78,12 +78,13 @@ class WordEncoder:
             return self._part(lower[:-1]) + self._part(lower[-1])
         return b"".join(map(self._part, self.pattern.findall(lower)))
 
+    def forget(self) -> None:
+        self.words, self.parts = {}, {}
+
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian 32-bit integers."""
-        if len(self.words) > REMEMBERED:
-            self.words = {}
-        if len(self.parts) > REMEMBERED:
-            self.parts = {}
+        if max(len(self.words), len(self.parts)) > REMEMBERED:
+            self.forget()
         known, words = self.words, text.replace("\n", " ").split(" ")
         try:
             return b"".join(map(known.__getitem__, words))
@@ -118,6 +119,7 @@ def _cut(path: str):
                 yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens", "task", "nth"])
         finally:
             gc.enable()
+            encoder.forget()  # the worker lives on and serves other steps
 
     return run
 
