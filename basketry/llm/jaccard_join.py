@@ -12,6 +12,8 @@ work by set relations on two levels:
   each set only with its next neighbours in each list.  Sets linked that way
   take over each other's links, so of a longer list only pairs from different
   groups are left to compare, and none at all when the list is one group.
+  Parity bits of both sets bound how much they differ, which passes over
+  most of those pairs as well.
 
 Every pair that may matter is compared on its whole sets; nothing is capped.
 """
@@ -36,6 +38,8 @@ OVER, UNDER = 4, 5
 SHINGLE = 5
 #: Next neighbours that the first pass pairs a set with in each list.
 NEAR = 8
+#: Columns of 64 parity bits that describe a set.
+PARITY = [f"parity{k}" for k in range(8)]
 IS_WORD = np.ones(256, bool)
 IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
 
@@ -63,24 +67,35 @@ def _set_id(tokens: np.ndarray) -> int:
     return int(mix(mix(tokens + np.uint64(len(tokens))).sum(keepdims=True)).view(np.int64)[0])
 
 
+def _parity(tokens: np.ndarray) -> np.ndarray:
+    """Whether each of 512 hash cells holds an odd number of tokens.
+
+    A token that only one of two sets has flips one bit, so sets differ in at
+    least as many tokens as bits.
+    """
+    odd = np.bincount((tokens & np.uint64(64 * len(PARITY) - 1)).astype(np.int64), minlength=64 * len(PARITY)) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each document, and at the end the task's token counts."""
-    names = ["doc_id", "n", "set_id", "block", "counts"]
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+    names = ["doc_id", "n", "set_id", *PARITY, "block", "counts"]
     counts = np.zeros(sketch.CELLS, np.int32)
     for batch in batches:
         sizes, ids = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
+        parity = np.zeros((len(PARITY), len(batch)), np.int64)
         for k, tokens in shingle_sets(batch.column(1)):
             sizes[k] = len(tokens)
             if len(tokens):
-                ids[k] = _set_id(tokens)
+                ids[k], parity[:, k] = _set_id(tokens), _parity(tokens)
                 np.add.at(counts, sketch.cell_of(tokens), 1)
         none = pa.nulls(len(batch), pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes), pa.array(ids), none, pa.nulls(len(batch), pa.binary())], names
+            [batch.column(0), *map(pa.array, (sizes, ids, *parity)), none, pa.nulls(len(batch), pa.binary())], names
         )
     for block, part in sketch.blocks(counts):
-        yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip((None, None, None, block, part), kinds, strict=True)], names)
+        none = [pa.nulls(1, pa.int64())] * (len(names) - 2)
+        yield pa.RecordBatch.from_arrays([*none, pa.array([block], pa.int64()), pa.array([part], pa.binary())], names)
 
 
 def _prefixes(common):
@@ -240,7 +255,8 @@ def similar_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     spark = docs.sparkSession
     prepare_workers(spark)
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    described = saved(rows.mapInArrow(_describe, "doc_id long, n long, set_id long, block long, counts binary"), "shingle_counts")
+    schema = ", ".join(f"{c} long" for c in ("doc_id", "n", "set_id", *PARITY, "block")) + ", counts binary"
+    described = saved(rows.mapInArrow(_describe, schema), "shingle_counts")
     common = spark.sparkContext.broadcast(sketch.summed(described.where("block is not null")))
     members = described.where("block is null").select("doc_id", "n", "set_id")
 
@@ -268,10 +284,14 @@ def similar_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
         links, near = saved(links.unionByName(_linked(texts, more)), "links"), near.unionByName(more)
         roots = components(links)
         left = _undecided(left.select(longer.columns), roots)
+        parity = described.where("n > 0").groupBy("set_id").agg(*(F.max(c).alias(c) for c in PARITY))
+        left = saved(left.join(parity, "set_id"), "open_lists")
         x, y = left.alias("x"), left.alias("y")
         best = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
         reach = (OVER + UNDER) * best >= OVER * (F.col("x.n") + F.col("y.n"))
-        rest = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.root") < F.col("y.root")) & reach)
+        differ = sum(F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in PARITY)
+        close = (OVER + UNDER) * differ <= (UNDER - OVER) * (F.col("x.n") + F.col("y.n"))
+        rest = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.root") < F.col("y.root")) & reach & close)
         rest = saved(rest.select(*pair("x.set_id", "y.set_id")).distinct().join(near, ["a", "b"], "left_anti"), "pairs")
         if not rest.isEmpty():
             roots = components(links.unionByName(_linked(texts, rest)))
