@@ -46,11 +46,12 @@ def summed(parts: DataFrame) -> np.ndarray:
     """Sum the blocks (columns ``block`` and ``counts``) of all tasks into one table of CELLS counts.
 
     At most 32 tasks stream through the parts first, so the last step sees at
-    most 32 rows per block however many tasks wrote them.
+    most 32 rows per block however many tasks wrote them.  The driver gets
+    CELLS counts, 16 MB, in one job.
     """
     schema = "block long, counts binary"
     parts = parts.select("block", "counts").coalesce(32).mapInPandas(_partly_summed, schema)
     total = np.zeros(CELLS, np.int64)
-    for row in parts.groupBy("block").applyInPandas(_summed, schema).toLocalIterator():
+    for row in parts.groupBy("block").applyInPandas(_summed, schema).collect():
         total[row["block"] * BLOCK : (row["block"] + 1) * BLOCK] = np.frombuffer(row["counts"], "<i8")
     return total
