@@ -39,3 +39,23 @@ def components(links: DataFrame) -> DataFrame:
             )
         seen = state
         pairs = saved(_stars(pairs), "links")
+
+
+def joined(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """Join up components by further links ``a, b``; both tables of roots are as ``components`` returns them.
+
+    Only links between different components count, taken from root to root,
+    so the rounds run on as many nodes as there are components to join.
+    """
+    ends = links.where("a <> b")
+    for end in ("a", "b"):
+        ends = (
+            ends.join(roots.select(F.col("node").alias(end), F.col("root").alias("known")), end, "left")
+            .withColumn(end, F.coalesce("known", end))
+            .drop("known")
+        )
+    new = saved(components(ends).select(F.col("node").alias("old"), F.col("root").alias("new")), "roots")
+    moved = roots.join(new, F.col("root") == F.col("old"), "left").select("node", F.coalesce("new", "root").alias("root"))
+    # an end that had no component yet stands under its own name
+    added = new.join(roots, F.col("old") == F.col("node"), "left_anti").select(F.col("old").alias("node"), F.col("new").alias("root"))
+    return saved(moved.unionByName(added), "roots")

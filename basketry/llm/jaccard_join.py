@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm import sketch
-from basketry.llm.components import components
+from basketry.llm.components import components, joined
 from basketry.llm.hashing import ascii_lower, hashed_words, mix, row_slices, text_bytes, window_hashes
 from basketry.llm.storage import saved, without
 from basketry.llm.workers import prepare_workers
@@ -270,8 +270,7 @@ def similar_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     lists = saved(lists, "index_lists")
     pair = lambda a, b: [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
     near = saved(lists.where("other is not null").select(*pair("set_id", "other")).distinct(), "pairs")
-    links = saved(_linked(texts, near), "links")
-    roots = components(links)
+    roots = components(_linked(texts, near))
 
     # Longer lists: only sets of different groups are left to compare.  First each set meets
     # its neighbours in another order, which joins up what the order by size kept apart.
@@ -281,8 +280,7 @@ def similar_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
         mixed = left.select(longer.columns).repartition("token").sortWithinPartitions("token", F.xxhash64("set_id"), "set_id")
         mixed = mixed.mapInArrow(_neighbours, "token long, set_id long, n long, place long, other long").where("other is not null")
         more = saved(mixed.select(*pair("set_id", "other")).distinct().join(near, ["a", "b"], "left_anti"), "pairs")
-        links, near = saved(links.unionByName(_linked(texts, more)), "links"), near.unionByName(more)
-        roots = components(links)
+        roots, near = joined(roots, _linked(texts, more)), near.unionByName(more)
         left = _undecided(left.select(longer.columns), roots)
         parity = described.where("n > 0").groupBy("set_id").agg(*(F.max(c).alias(c) for c in PARITY))
         left = saved(left.join(parity, "set_id"), "open_lists")
@@ -294,7 +292,7 @@ def similar_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
         rest = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.root") < F.col("y.root")) & reach & close)
         rest = saved(rest.select(*pair("x.set_id", "y.set_id")).distinct().join(near, ["a", "b"], "left_anti"), "pairs")
         if not rest.isEmpty():
-            roots = components(links.unionByName(_linked(texts, rest)))
+            roots = joined(roots, _linked(texts, rest))
 
     placed = members.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     placed = placed.withColumn("root", F.when(F.col("n") > 0, F.coalesce("root", "set_id")))
