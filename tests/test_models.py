@@ -81,6 +81,8 @@ def test_silhouette_equals_brute_force(spark):
         s.append((b - a) / max(a, b))
     assert got.n_clusters == 4
     assert abs(got.silhouette - np.mean(s)) < 1e-9
+    coarse = clustering.silhouette(df, labels, fine_cells=0).first()
+    assert abs(coarse.silhouette - np.mean(s)) < 0.02 * abs(np.mean(s))
 
 
 def test_kmeans_recovers_planted_clusters(spark):
