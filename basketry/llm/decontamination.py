@@ -2,7 +2,8 @@
 
 Both sides become templates: each number, name and unit of measure turns into
 a typed placeholder, and windows of successive template words are joined by
-hash.  Windows that match at one alignment must then fill the slots alike: a
+hash.  Windows of the words as they are join too, so a copy word for word
+matches however many numbers it holds.  Windows that match at one alignment must then fill the slots alike: a
 name or unit of the question stands for one name or unit of the document
 throughout, and the reverse.  Numbers are the parameters and may differ.
 """
@@ -46,8 +47,8 @@ def _unit_hashes() -> np.ndarray:
     return np.sort(span_hashes(data, *word_spans(data, offsets, IS_WORD), ascii_lower()))
 
 
-def template(data: np.ndarray, offsets: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return the template words of some rows, the value in each slot (0 for a plain word) and the rows' word offsets.
+def template(data: np.ndarray, offsets: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Return the words of some rows, their template words, the value in each slot (0 for a plain word) and the rows' word offsets.
 
     A number starts with a digit.  A name starts with a capital inside a
     sentence.  A unit is a word of ``UNITS`` right after a number.
@@ -56,7 +57,7 @@ def template(data: np.ndarray, offsets: np.ndarray, units: np.ndarray) -> tuple[
     first = np.searchsorted(starts, offsets)
     words = span_hashes(data, starts, ends, ascii_lower())
     if not len(words):
-        return words, words, first
+        return words, words, words, first
     lead, second = data[starts], data[np.minimum(starts + 1, len(data) - 1)]
     number = (lead >= 48) & (lead <= 57)
     capital = ((lead >= 65) & (lead <= 90)) | ((lead == 0xC3) & (second >= 0x80) & (second <= 0x9E))
@@ -67,45 +68,47 @@ def template(data: np.ndarray, offsets: np.ndarray, units: np.ndarray) -> tuple[
     after_number = np.concatenate(([False], number[:-1]))
     unit = after_number & (units[np.minimum(np.searchsorted(units, words), len(units) - 1)] == words)
     kinds = np.select([number, unit, capital & ~opens], [NUMBER, UNIT, NAME], np.uint64(0))
-    return np.where(kinds > 0, kinds, words), np.where(kinds > 0, (words << np.uint64(2)) | kinds, np.uint64(0)), first
+    return words, np.where(kinds > 0, kinds, words), np.where(kinds > 0, (words << np.uint64(2)) | kinds, np.uint64(0)), first
 
 
 def _windows(marks=None, sizes=None):
-    """Emit template windows: all of them, or those whose hash falls in marked cells."""
+    """Emit windows of the words as they are and of the template: all of them, or those whose hash falls in marked cells."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         units = _unit_hashes()
         for batch in batches:
             data, offsets = text_bytes(batch.column(1))
             for i, j in row_slices(offsets):
-                words, slots, first = template(data, offsets[i : j + 1], units)
+                words, patterned, slots, first = template(data, offsets[i : j + 1], units)
                 counts = np.diff(first)
                 row_of = np.repeat(np.arange(i, j), counts)
                 for size in sizes.value if sizes else sorted({min(WINDOW, int(x)) for x in counts} - {0}):
-                    hashes = window_hashes(words, size)
-                    ok = row_of[: len(hashes)] == row_of[size - 1 :] if len(hashes) else np.zeros(0, bool)
-                    plain = np.concatenate(([0], np.cumsum(slots == 0)))
-                    ok &= 2 * (plain[size:] - plain[:-size])[: len(hashes)] > size
+                    inside = row_of[: max(0, len(words) - size + 1)] == row_of[size - 1 :]
                     if marks is None:
-                        ok &= np.minimum(counts, WINDOW)[row_of[: len(hashes)] - i] == size
-                    else:
-                        ok &= marks.value[sketch.cell_of(hashes)] & marks.value[sketch.cell_of(mix(hashes))]
-                    at = np.flatnonzero(ok)
-                    if not len(at):
-                        continue
-                    rows = row_of[at]
-                    filled = slots[at[:, None] + np.arange(size)].view(np.int64)
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            batch.column(0).take(pa.array(rows)),
-                            pa.array(hashes[at].view(np.int64)),
-                            pa.array(at - first[rows - i]),
-                            pa.array(np.full(len(at), size)),
-                            pa.array(counts[rows - i]),
-                            pa.ListArray.from_arrays(np.arange(0, filled.size + 1, size, dtype=np.int32), filled.ravel()),
-                        ],
-                        ["id", "hash", "place", "size", "n_words", "slots"],
-                    )
+                        inside &= np.minimum(counts, WINDOW)[row_of[: len(inside)] - i] == size
+                    plain = np.concatenate(([0], np.cumsum(slots == 0)))
+                    telling = 2 * (plain[size:] - plain[:-size]) > size
+                    exact = window_hashes(words, size)
+                    hashes = window_hashes(patterned, size)
+                    for form, ok in ((exact, inside), (hashes, inside & telling & (hashes != exact))):
+                        if marks is not None:
+                            ok = ok & marks.value[sketch.cell_of(form)] & marks.value[sketch.cell_of(mix(form))]
+                        at = np.flatnonzero(ok)
+                        if not len(at):
+                            continue
+                        rows = row_of[at]
+                        filled = slots[at[:, None] + np.arange(size)].view(np.int64)
+                        yield pa.RecordBatch.from_arrays(
+                            [
+                                batch.column(0).take(pa.array(rows)),
+                                pa.array(form[at].view(np.int64)),
+                                pa.array(at - first[rows - i]),
+                                pa.array(np.full(len(at), size)),
+                                pa.array(counts[rows - i]),
+                                pa.ListArray.from_arrays(np.arange(0, filled.size + 1, size, dtype=np.int32), filled.ravel()),
+                            ],
+                            ["id", "hash", "place", "size", "n_words", "slots"],
+                        )
 
     return run
 
@@ -129,9 +132,10 @@ def leaked_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Takes ``doc_id, text`` and ``item_id, text``.  Returns ``doc_id, item_id,
     covered_words, item_words, same_numbers``.  A question counts as leaked
     when at least half of its words lie in matching windows whose slots agree.
-    Questions under eight words match as one window; windows that are mostly
-    placeholders prove nothing and are left out, and so are null and empty
-    texts.  Repeated rows count once.
+    Questions under eight words match as one window.  A window with
+    placeholders for half of its words or more matches only word for word.
+    Case and punctuation do not count.  Null and empty texts hold nothing;
+    repeated rows count once.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
@@ -147,7 +151,7 @@ def leaked_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     if asked.count() <= BROADCAST_ROWS:
         asked = F.broadcast(asked)
     # One row per slot pair of an alignment; an alignment has no more windows than its question.
-    pairs = F.filter(F.arrays_zip("slots", "doc_slots"), lambda s: s["slots"] != 0)
+    pairs = F.filter(F.arrays_zip("slots", "doc_slots"), lambda s: (s["slots"] != 0) & (s["doc_slots"] != 0))
     aligned = (
         found.join(asked, "hash")
         .groupBy("doc_id", "item_id", "n_words", (F.col("doc_place") - F.col("place")).alias("shift"))
