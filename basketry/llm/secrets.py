@@ -5,8 +5,8 @@ keys are reported by themselves.  A bare mixed string could be anything, so
 it is a *weak* candidate.  Credentials come in parts: an identifier, a secret
 and often an endpoint.  The scan collects these parts as intervals and joins
 those of one scope, a paragraph, by position.  A weak candidate is reported
-only if an identifier stands within reach of it, together with the identifier
-and the nearest endpoint.
+only if an identifier stands in its scope, together with the nearest
+identifier and the nearest endpoint.
 """
 
 from __future__ import annotations
@@ -29,10 +29,8 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 #: Parts that count only together.
 ACCOUNT = re.compile(r"""\b(?:user(?:name)?|login|client_id|account|access_key_id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9_.@+-]{3,})""", re.I | re.A)
 ENDPOINT = re.compile(r"""\b[a-z][a-z0-9+]{1,15}://[^\s"'<>]{3,}""", re.A)
-WEAK = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}={0,2}(?![A-Za-z0-9+/_=-])")
+WEAK = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}={0,2}(?![A-Za-z0-9+/_=-])")
 SCOPE_END = re.compile(r"\n[ \t\r]*\n")
-#: Characters between a weak candidate and the identifier that confirms it.
-REACH = 400
 KINDS = ("assign", "access", "hex", "weak", "account", "endpoint")
 
 Span = tuple[str, int, int]
@@ -49,11 +47,10 @@ def base_spans(text: str) -> list[Span]:
 
 
 def _nearest(spans: list[Span], starts: list[int], at: Span, lo: int, hi: int) -> Span | None:
-    """The span nearest to ``at`` that lies in the scope and within reach."""
+    """The span nearest to ``at`` that lies in the scope."""
     k = bisect_left(starts, at[1])
-    near = [s for s in spans[max(0, k - 1) : k + 1] if s[1] >= lo and s[2] <= hi]
-    gap = lambda s: max(s[1] - at[2], at[1] - s[2])
-    return min((s for s in near if gap(s) <= REACH), key=gap, default=None)
+    near = (s for s in spans[max(0, k - 1) : k + 1] if s[1] >= lo and s[2] <= hi)
+    return min(near, key=lambda s: max(s[1] - at[2], at[1] - s[2]), default=None)
 
 
 def linked_spans(text: str, base: list[Span]) -> list[Span]:
