@@ -1,15 +1,18 @@
 """Find licence notices in texts by an exact set-similarity join, with DataFrame functions only.
 
-A line of text matches a notice template if it holds enough of the template's
-words.  Words are ordered by how many documents hold them, rarest first.  A
-matching line must then hold a word of the template's prefix, its first
-``m - least + 1`` words, so only those are indexed; the number of template
-words in a line and the place of the first shared one rule out most of the
-rest before the exact count.
+A notice stands where a window of successive words holds enough of a
+template's words, and those that name the licence.  Line breaks do not count,
+so notices may be wrapped.  Words are ordered by how many documents hold them,
+rarest first.  A matching window must then hold a word of the template's
+prefix, its first ``m - least + 1`` words, so only the windows around those
+are compared, and only in texts that hold enough of the template at all.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +31,12 @@ TEMPLATES = [
     ("bsd", "Redistribution and use in source and binary forms with or without modification are permitted"),
     ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License version 2.0"),
 ]
-#: Share of a template's words that a line must hold.
+#: Words that name a licence; a match must hold those of its template.
+NAMES = ("apache", "cc", "gnu", "mit", "mozilla", "nc")
+#: Share of a template's words that a window must hold.
 CONTAINED = 0.85
+#: Words of a window for each word of the template, so that others may stand between.
+ROOM = 2
 
 
 def words_of(text: Column) -> Column:
@@ -56,10 +63,14 @@ def license_labels(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     templates = spark.createDataFrame(list(enumerate(TEMPLATES)), "template int, notice struct<label string, text string>")
-    templates = templates.select("template", "notice.label", F.array_distinct(words_of(F.col("notice.text"))).alias("wanted"))
+    templates = templates.select("template", "notice.label", words_of(F.col("notice.text")).alias("notice"))
+    templates = templates.select("template", "label", F.array_distinct("notice").alias("wanted"), (ROOM * F.size("notice")).alias("width"))
     templates = templates.withColumn("least", F.ceil(CONTAINED * F.size("wanted")).cast("int"))
-    vocabulary = sorted({r["word"] for r in templates.select(F.explode("wanted").alias("word")).collect()})
-    known = F.array(*map(F.lit, vocabulary))
+    notices = templates.collect()
+    vocabulary = sorted({word for r in notices for word in r["wanted"]})
+    listed = lambda items: F.array(*map(F.lit, items))
+    known = listed(vocabulary)
+    possible = reduce(or_, (F.size(F.array_intersect("held", listed(r["wanted"]))) >= r["least"] for r in notices))
 
     words = F.col("words")
     named = F.array_contains(words, "license") | F.array_contains(words, "nc")
@@ -69,7 +80,9 @@ def license_labels(docs: DataFrame) -> DataFrame:
         F.size(words).cast("long").alias("n_words"),
         F.array_intersect(words, known).alias("held"),
         F.array(*(F.struct(F.lit(label).alias("label"), starts[phrase].alias("starts")) for phrase, label in PHRASES.items())).alias("found"),
+        "words",
     )
+    counted = counted.withColumn("words", F.when(possible, words))  # only few texts hold enough for a template
     counted = saved(counted, "license_words")
 
     # Rarest first, by documents; ties by the word itself.
@@ -79,19 +92,26 @@ def license_labels(docs: DataFrame) -> DataFrame:
     templates = templates.withColumn("wanted", F.array_intersect(order, "wanted"))
     index = templates.select("*", F.posexplode("wanted").alias("place", "word")).where("place <= size(wanted) - least")
     rare = sorted(r["word"] for r in index.select("word").distinct().collect())
-    shortest = min(r["least"] for r in templates.select("least").collect())
+    reach = max(r["width"] for r in notices)
 
-    lines = texts.where(F.lower("text").rlike("|".join(rare))).select("doc_id", F.explode(F.split("text", r"\R")).alias("line"))
-    lines = lines.where(F.lower("line").rlike("|".join(rare)))
-    held = lines.select("doc_id", F.array_intersect(order, words_of(F.col("line"))).alias("held")).where(F.size("held") >= shortest)
-    shared = F.size(F.array_intersect("held", "wanted"))
+    places = F.filter(F.sequence(F.lit(1), F.size(words)), lambda i: F.element_at(words, i).isin(rare))
+    first = lambda i: F.greatest(i - reach + 1, F.lit(1))
+    around = lambda i: F.struct(
+        F.element_at(words, i).alias("word"), (i - first(i) + 1).alias("at"), F.slice(words, first(i), i - first(i) + reach).alias("near")
+    )
+    spots = counted.where(words.isNotNull() & (F.size(words) > 0)).select("doc_id", F.explode(F.transform(places, around)).alias("spot"))
+    named = F.array_intersect("wanted", listed(NAMES))
+    held = lambda start: F.array_intersect(F.slice("near", start, F.col("width")), F.col("wanted"))
+    shared = lambda start: F.when(F.size(F.array_except(named, held(start))) == 0, F.size(held(start))).otherwise(0)
+    starts_near = F.sequence(F.greatest(F.col("at") - F.col("width") + 1, F.lit(1)), F.col("at"))
     matches = (
-        held.select("doc_id", "held", F.posexplode("held").alias("at", "word"))
-        .join(F.broadcast(index), "word")  # a row per word of a template's prefix
-        .where((F.size("held") - F.col("at") >= F.col("least")) & (F.size("wanted") - F.col("place") >= F.col("least")))
-        .where(shared >= F.col("least"))
+        spots.select("doc_id", "spot.*")
+        .join(F.broadcast(index), "word")  # a row per place of a word of a template's prefix
+        .where(F.size(F.array_intersect("near", "wanted")) >= F.col("least"))
+        .withColumn("shared", F.array_max(F.transform(starts_near, shared)))
+        .where(F.col("shared") >= F.col("least"))
         .groupBy("doc_id")
-        .agg(F.collect_set("label").alias("more"), F.max(shared / F.size("wanted")).alias("share"))
+        .agg(F.collect_set("label").alias("more"), F.max(F.col("shared") / F.size("wanted")).alias("share"))
     )
     every = F.flatten(F.col("found.starts"))
     base = F.array_sort(F.array_distinct(F.transform(F.filter("found", lambda x: F.size(x["starts"]) > 0), lambda x: x["label"])))
