@@ -2,10 +2,12 @@
 
 The page becomes a tree.  Each node's density is its number of characters per
 tag, lowered by the share of them that are links.  Articles hold many dense
-children, so the node whose children's densities sum highest is the core of
-the article; the least density between it and the body is the threshold that
+children, so the node whose own text and children have the highest sum of
+densities is the core of the article; the least density between it and the body is the threshold that
 other parts must reach to count as content.  Parts that say what they are,
-such as menus, notices, adverts or comments, are removed first.
+such as menus, notices, adverts or comments, are removed first.  Text that
+stands directly in the containers around the core counts as content, unless
+the page marks its article.
 """
 
 from __future__ import annotations
@@ -115,11 +117,39 @@ def _below(root: Node) -> list[Node]:
     return out
 
 
+def _parts(node: Node, around: set[int]) -> list[Node]:
+    """The node's children that are not apart; its own text, with the inline elements in it, as nodes without a name."""
+    parts: list[Node] = []
+    run: list[Node | str] = []
+
+    def end_run() -> None:
+        if any(re.search(r"\w", x) for x in run if isinstance(x, str)):
+            text = Node("", None)
+            text.children = list(run)
+            parts.append(text)
+        else:
+            parts.extend(x for x in run if isinstance(x, Node))
+        run.clear()
+
+    for x in node.children:
+        if isinstance(x, str):
+            run.append(x)
+        elif not x.apart:
+            if id(x) not in around and all(y.name == "br" or y.name not in BLOCK for y in _below(x)):
+                run.append(x)
+            else:
+                end_run()
+                parts.append(x)
+    end_run()
+    return parts
+
+
 def content_nodes(root: Node) -> list[Node]:
     """The article's core and the other parts as dense as the way to it."""
-    nodes = _below(root)
+    nodes, own = _below(root), {}
     for node in reversed(nodes):
-        node.chars += sum(len("".join(x.split())) for x in node.children if isinstance(x, str))
+        own[id(node)] = sum(len("".join(x.split())) for x in node.children if isinstance(x, str))
+        node.chars += own[id(node)]
         if node.name == "a":
             node.link_chars, node.links = node.chars, node.links + 1
         if node.parent is not None:
@@ -138,7 +168,11 @@ def content_nodes(root: Node) -> list[Node]:
         return x.chars / tags * math.log(x.chars / max(x.link_chars, 1) * tags / max(x.links, 1) + 1e-9, max(base, 1.0001)) if x.links else x.chars / tags
 
     dense = {id(x): density(x) for x in nodes}
-    total = {id(x): sum(dense[id(c)] for c in x.children if isinstance(c, Node) and not c.apart) or dense[id(x)] for x in nodes}
+    total = {id(x): sum(dense[id(c)] for c in x.children if isinstance(c, Node) and not c.apart) for x in nodes}
+    for x in nodes:
+        if x.name != "a":
+            total[id(x)] += own[id(x)] / max(x.tags, 1)
+        total[id(x)] = total[id(x)] or dense[id(x)]
     core = max(nodes, key=lambda x: total[id(x)])
     least, node = dense[id(core)], core
     while node.parent is not None:
@@ -146,22 +180,22 @@ def content_nodes(root: Node) -> list[Node]:
         least = min(least, dense[id(node)])
         if node.name in ("article", "main"):
             core = node  # the whole of what the page calls its article
+    marked, around, node = core.name in ("article", "main"), {id(core)}, core
+    while node.parent is not None:
+        node = node.parent
+        around.add(id(node))
     out, todo = [], [root]
     while todo:
         node = todo.pop()
-        if node is core or (node is not root and core.name not in ("article", "main") and dense[id(node)] >= least and not _holds(node, core)):
+        if node is core or not node.name or (not marked and id(node) not in around and dense[id(node)] >= least):
             out.append(node)
+        elif id(node) in around and not marked:
+            todo += reversed(_parts(node, around))
         else:
             todo += [x for x in reversed(node.children) if isinstance(x, Node) and not x.apart]
     return out
 
 
-def _holds(node: Node, other: Node) -> bool:
-    while other is not None and other is not node:
-        other = other.parent
-    return other is node
-
-
 def block_texts(node: Node) -> str:
     """The node's text in page order, white space as single spaces, blocks apart."""
     out, todo = [], [node]
