@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm import (
+    byte_pairs,
     decontamination,
     exact_search,
     jaccard_join,
@@ -84,3 +85,14 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which licences does each document name?"""
     return license_scan.license_labels(_table(spark, base_dir, "documents"))
+
+
+def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many tokens has each document, and which?  Digests of its ids and of the text decoded from them."""
+    found = byte_pairs.encode_texts(_table(spark, base_dir, "documents"), tokenizer_path())
+    return found.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
