@@ -77,13 +77,14 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: np
     return mix(out)
 
 
-def row_slices(offsets: np.ndarray, most_bytes: int = 4 * BLOCK_BYTES) -> Iterator[tuple[int, int]]:
-    """Cut rows into runs of about ``most_bytes``; a longer row stands alone."""
+def row_slices(offsets: np.ndarray, most_bytes: int = 4 * BLOCK_BYTES, most_rows: int = 1 << 20) -> Iterator[tuple[int, int]]:
+    """Cut rows into runs of at most ``most_rows`` and about ``most_bytes``; a longer row stands alone."""
     i, n = 0, len(offsets) - 1
     while i < n:
         j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + most_bytes, side="right")) - 1)
-        yield i, min(j, n)
-        i = min(j, n)
+        j = min(j, n, i + most_rows)
+        yield i, j
+        i = j
 
 
 def hashed_words(

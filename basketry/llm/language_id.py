@@ -23,6 +23,8 @@ from basketry.llm.workers import prepare_workers
 
 #: Cells of the hashed trigram histogram.
 CELLS = 4096
+#: Texts that are counted together, at most; each takes CELLS counters however short it is.
+ROWS = 128
 #: Documents per language that the classifiers are fitted on, at most.
 PER_LANGUAGE = 1500
 #: Least gap between the two best scores of a text that is not ambiguous.
@@ -45,7 +47,7 @@ def trigram_profiles(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     """
     data, offsets = text_bytes(texts)
     code = _letter_codes()
-    for i, j in row_slices(offsets, BLOCK_BYTES // 2):
+    for i, j in row_slices(offsets, BLOCK_BYTES // 2, ROWS):
         counts = np.zeros((j - i) * CELLS)
         for lo in range(offsets[i], offsets[j], BLOCK_BYTES):
             hi = min(lo + BLOCK_BYTES, offsets[j])
@@ -167,7 +169,8 @@ def prediction(model: Model, spark: SparkSession) -> Column:
             [names.take(pa.array(best)), pa.array(score), pa.array(gap < MARGIN)], ["lang_pred", "score", "ambiguous"]
         )
 
-    udf = F.arrow_udf(run, "lang_pred string, score double, ambiguous boolean")
+    # taken for non-deterministic, it runs once per text, not once per use of its result
+    udf = F.arrow_udf(run, "lang_pred string, score double, ambiguous boolean").asNondeterministic()
     return udf(F.col("text"), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
 
 

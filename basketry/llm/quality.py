@@ -47,7 +47,7 @@ def document_inputs(texts: pa.Array, lengths: np.ndarray) -> Iterator[tuple[int,
     """Yield runs of rows as first row, word shares by cell, and structure statistics."""
     data, offsets = text_bytes(texts)
     kinds, fold = _byte_kinds(), ascii_lower()
-    for i, j in row_slices(offsets, 1 << 20):
+    for i, j in row_slices(offsets, 1 << 20, 1024):
         rows, own = j - i, offsets[i : j + 1]
         words, first = hashed_words(data, own, IS_WORD, fold)
         count = np.diff(first)
