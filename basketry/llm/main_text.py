@@ -5,9 +5,10 @@ tag, lowered by the share of them that are links.  Articles hold many dense
 children, so the node whose own text and children have the highest sum of
 densities is the core of the article; the least density between it and the body is the threshold that
 other parts must reach to count as content.  Parts that say what they are,
-such as menus, notices, adverts or comments, are removed first.  Text that
-stands directly in the containers around the core counts as content, unless
-the page marks its article.
+such as menus, notices, adverts or comments, are removed first, unless they
+hold the article itself.  Text that stands directly in the containers around
+the core counts as content, and so do headings above it, unless the page marks
+its article.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -32,34 +34,77 @@ BLOCK = frozenset(
     "address article aside blockquote body br dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that end an open one of the same group when they start.
 CLOSES = {x: {"p"} for x in BLOCK - {"br", "td", "th", "tr", "tbody", "thead", "tfoot", "html", "body"}}
 CLOSES |= {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: How far up such an element may look for what it ends.
 LIMITS = frozenset("article aside body div footer form header main nav ol section table ul".split())
 APART = frozenset("nav footer aside form script style noscript iframe template button select svg head dialog menu textarea".split())
-APART_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|adsense|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|nav|navbar|navigation|"
-    r"newsletter|notice|pager|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])",
-    re.I,
+#: What menus, notices, adverts and the like call themselves, and words that such a name may also have.
+APART_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertising adsense banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
+    "masthead menu nav navbar navigation newsletter notice pager pagination popup promo promotion related replies share sharing sidebar social "
+    "sponsor sponsored subscribe widget".split()
+)
+PLAIN_WORDS = frozenset(
+    "area articles bar bottom box button buttons container content end form global group icons inner item items left link links list main outer "
+    "page panel post posts primary region right row secondary section signup site slot small text title top unit wrap wrapper".split()
 )
 NAMED = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
 class Node:
-    __slots__ = ("apart", "chars", "children", "links", "link_chars", "name", "parent", "tags")
+    __slots__ = ("apart", "chars", "children", "links", "link_chars", "name", "named", "parent", "tags")
 
-    def __init__(self, name: str, parent: Node | None, apart: bool = False) -> None:
-        self.name, self.parent, self.apart = name, parent, apart
+    def __init__(self, name: str, parent: Node | None, apart: bool = False, named: bool = False) -> None:
+        self.name, self.parent, self.apart, self.named = name, parent, apart, named
         self.children: list[Node | str] = []
         self.chars = self.link_chars = self.tags = self.links = 0
 
 
+def _calls_itself_apart(attributes: str) -> bool:
+    """Whether a name says so: ``comment-list`` does, ``with-sidebar`` or ``share-price`` do not."""
+    for values in NAMED.findall(attributes):
+        for name in "".join(values).split():
+            words = [x for x in re.split(r"[-_0-9]+|(?<=[a-z])(?=[A-Z])", name) if x]
+            words = [x.lower() for x in words]
+            if any(x in APART_WORDS for x in words) and all(x in APART_WORDS or x in PLAIN_WORDS for x in words):
+                return True
+    return False
+
+
+class _Open:
+    """The elements open at a place, with the depths of each name, so that closing one needs no search."""
+
+    def __init__(self, root: Node) -> None:
+        self.nodes, self.depths, self.limits = [root], defaultdict(list), [-1]
+
+    def push(self, node: Node) -> None:
+        self.depths[node.name].append(len(self.nodes))
+        if node.name in LIMITS:
+            self.limits.append(len(self.nodes))
+        self.nodes.append(node)
+
+    def close(self, names: Iterable[str], limited: bool) -> None:
+        """Close the innermost element of these names, and all in it; if ``limited``, only within the innermost container."""
+        depth = max((self.depths[x][-1] for x in names if self.depths[x]), default=0)
+        if not depth or (limited and depth < self.limits[-1]):
+            return
+        while len(self.nodes) > depth:
+            node = self.nodes.pop()
+            self.depths[node.name].pop()
+            if node.name in LIMITS:
+                self.limits.pop()
+
+
 def parse(page: str) -> Node:
     """A tree of the page; what a part says about itself marks it as apart."""
-    root = at = Node("html", None)
+    root = Node("html", None)
+    opened = _Open(root)
     place, end = 0, len(page)
     while place < end:
+        at = opened.nodes[-1]
         m = TOKEN.search(page, place)
         if m is None:
             at.children.append(html.unescape(page[place:]))
@@ -72,25 +117,16 @@ def parse(page: str) -> Node:
             continue  # a comment, or a tag that the page's end cut off
         name = name.lower()
         if slash:
-            node = at
-            while node is not None and node.name != name:
-                node = None if name in ("p", "li", "td", "tr") and node.name in LIMITS else node.parent
-            if node is not None and node.parent is not None:
-                at = node.parent
+            opened.close((name,), name in ("p", "li", "td", "tr"))
             continue
-        if name in ("html", "body") and at.parent is None:
+        if name in ("html", "body") and at is root:
             continue
         if name in CLOSES:
-            node = at
-            while node is not None and node.name not in CLOSES[name] and node.name not in LIMITS:
-                node = node.parent
-            if node is not None and node.name in CLOSES[name]:
-                at = node.parent
-        inside_article = name == "header" and any(x in ("article", "main") for x in _path(at))
-        apart = name in APART or (name == "header" and not inside_article)
-        if not apart and name not in ("article", "main", "body") and rest:
-            apart = any(APART_NAMES.search(a or b or c) for a, b, c in NAMED.findall(rest))
-        node = Node(name, at, apart)
+            opened.close(CLOSES[name], True)
+            at = opened.nodes[-1]
+        apart = name in APART or (name == "header" and not (opened.depths["article"] or opened.depths["main"]))
+        named = not apart and name not in ("main", "body") and bool(rest) and _calls_itself_apart(rest)
+        node = Node(name, at, apart or named, named or name == "form")
         at.children.append(node)
         if name in RAW:
             close = re.compile(rf"</{name}[\s/>]", re.I).search(page, place)
@@ -99,14 +135,28 @@ def parse(page: str) -> Node:
             node.apart = True
             place = page.find(">", close.start()) + 1 or end if close else end
         elif name not in VOID and not rest.endswith("/"):
-            at = node
+            opened.push(node)
+    _take_back(root)
     return root
 
 
-def _path(node: Node | None) -> Iterator[str]:
-    while node is not None:
-        yield node.name
-        node = node.parent
+def _take_back(root: Node) -> None:
+    """Wrappers that are apart by name, or forms, are not if they hold the page's article or most of its plain text."""
+    nodes = [root]
+    for node in nodes:
+        nodes += [x for x in node.children if isinstance(x, Node)]
+    plain, holds = {}, set()
+    for node in reversed(nodes):
+        own = sum(len(x.strip()) for x in node.children if isinstance(x, str))
+        own += sum(plain[id(x)] for x in node.children if isinstance(x, Node))
+        plain[id(node)] = 0 if node.name == "a" or (node.apart and not node.named) else own
+        if node.name in ("article", "main") and not node.apart or any(id(x) in holds for x in node.children if isinstance(x, Node)):
+            if not node.apart or node.named:
+                holds.add(id(node))
+    marked = id(root) in holds
+    for node in nodes:
+        if node.named and node.apart:
+            node.apart = not (id(node) in holds or (not marked and 2 * plain[id(node)] > plain[id(root)]))
 
 
 def _below(root: Node) -> list[Node]:
@@ -184,13 +234,16 @@ def content_nodes(root: Node) -> list[Node]:
     while node.parent is not None:
         node = node.parent
         around.add(id(node))
-    out, todo = [], [root]
+    out, todo, reached = [], [root], False
     while todo:
         node = todo.pop()
+        reached = reached or node is core
         if node is core or not node.name or (not marked and id(node) not in around and dense[id(node)] >= least):
             out.append(node)
         elif id(node) in around and not marked:
             todo += reversed(_parts(node, around))
+        elif not (marked or reached) and node.name in HEADINGS and id(node.parent) in around:
+            out.append(node)  # above the core
         else:
             todo += [x for x in reversed(node.children) if isinstance(x, Node) and not x.apart]
     return out

@@ -2,7 +2,7 @@
 
 Assignments to secret names, cloud access identifiers and long hexadecimal
 keys are reported by themselves.  A bare mixed string could be anything, so
-it is a *weak* candidate.  Credentials come in parts: an identifier, a secret
+it is a *weak* candidate if it looks random, unlike names and paths.  Credentials come in parts: an identifier, a secret
 and often an endpoint.  The scan collects these parts as intervals and joins
 those of one scope, a paragraph, by position.  A weak candidate is reported
 only if an identifier stands in its scope, together with the nearest
@@ -30,6 +30,9 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 ACCOUNT = re.compile(r"""\b(?:user(?:name)?|login|client_id|account|access_key_id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9_.@+-]{3,})""", re.I | re.A)
 ENDPOINT = re.compile(r"""\b[a-z][a-z0-9+]{1,15}://[^\s"'<>]{3,}""", re.A)
 WEAK = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}={0,2}(?![A-Za-z0-9+/_=-])")
+#: Words and numbers in a candidate.  Names and paths have longer ones than random characters, 99 in 100 of which stay below the limit.
+PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
+RANDOM_PART = 2.7
 SCOPE_END = re.compile(r"\n[ \t\r]*\n")
 KINDS = ("assign", "access", "hex", "weak", "account", "endpoint")
 
@@ -46,6 +49,13 @@ def base_spans(text: str) -> list[Span]:
     return found + [("hex", *m.span()) for m in HEX.finditer(text)]
 
 
+def looks_random(value: str) -> bool:
+    """Whether a string mixes capitals, small letters and digits as random characters do."""
+    parts = PARTS.findall(value)
+    mixed = re.search("[A-Z]", value) and re.search("[a-z]", value)
+    return bool(mixed) and sum(map(len, parts)) <= RANDOM_PART * len(parts)
+
+
 def _nearest(spans: list[Span], starts: list[int], at: Span, lo: int, hi: int) -> Span | None:
     """The span nearest to ``at`` that lies in the scope."""
     k = bisect_left(starts, at[1])
@@ -68,7 +78,7 @@ def linked_spans(text: str, base: list[Span]) -> list[Span]:
     id_starts, end_starts, out = [s[1] for s in ids], [s[1] for s in ends], set()
     for m in WEAK.finditer(text):
         k, value = bisect_left(taken_starts, m.end()), m.group()
-        if k and taken_to[k - 1] > m.start() or not (re.search("[A-Z]", value) and re.search("[a-z]", value)):
+        if k and taken_to[k - 1] > m.start() or not looks_random(value):
             continue
         weak = ("weak", *m.span())
         k = max(1, bisect_left(breaks, m.end()))
