@@ -1,17 +1,15 @@
 """Global positions and running sums without moving every row into one task.
 
 A bare ``Window.orderBy`` with no partition sends the whole table to a single
-task.  ``ordered_index`` instead cuts the sort key into ranges from a bounded
-sample, numbers rows inside each range with a partitioned window, and adds
-each range's offset from a per-range count (a table with one row per range,
-broadcast back).  The key is cut on all of its columns, so a value shared by a
-third of the rows still spreads over many ranges as long as the tie-break
-columns differ.
+task.  ``ordered_index`` instead lets Spark deal the rows into sorted ranges of
+the key, numbers them inside each range, and adds the number of rows in the
+ranges before (a table with one row per range, broadcast back).  The key is cut
+on all of its columns, so a value shared by a third of the rows still spreads
+over many ranges as long as the tie-break columns differ.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,70 +17,28 @@ from pyspark.sql import functions as F
 
 from basketry.functions.columns import materialize
 
-ROWS_PER_RANGE = 2_000_000
-MAX_RANGES = 8_192
-SAMPLE_PER_RANGE = 40
+#: ``monotonically_increasing_id`` holds the partition above these bits and the row's place below.
+PLACE_BITS = 33
 
 
-def _lex_ge(keys: Sequence[str], cut: Sequence[object], types) -> Column:
-    """``tuple(keys) >= cut`` in lexicographic order."""
-    k, c = F.col(keys[-1]), F.lit(cut[-1]).cast(types[-1])
-    expr = k >= c
-    for name, value, dtype in zip(reversed(keys[:-1]), reversed(cut[:-1]), reversed(types[:-1])):
-        k, c = F.col(name), F.lit(value).cast(dtype)
-        expr = (k > c) | ((k == c) & expr)
-    return expr
-
-
-def _range_of(keys: Sequence[str], cuts: list[tuple], types) -> Column:
-    """Index of the range holding the key: a binary search over sorted cuts."""
-
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_lex_ge(keys, cuts[mid], types), search(mid + 1, hi)).otherwise(
-            search(lo, mid)
-        )
-
-    return search(0, len(cuts))
-
-
-def _with_ranges(df: DataFrame, keys: list[str], rows_per_range: int, seed: int) -> DataFrame:
-    n = df.count()
-    ranges = max(1, min(MAX_RANGES, math.ceil(n / rows_per_range)))
-    if ranges == 1:
-        return df.withColumn("_range", F.lit(0))
-    # A bounded sample: at most MAX_RANGES * SAMPLE_PER_RANGE small key tuples.
-    fraction = min(1.0, ranges * SAMPLE_PER_RANGE * 1.2 / n)
-    sample = sorted(tuple(r) for r in df.select(*keys).sample(False, fraction, seed).collect())
-    step = len(sample) / ranges
-    cuts = sorted({sample[int(i * step)] for i in range(1, ranges) if int(i * step) < len(sample)})
-    types = [df.schema[k].dataType for k in keys]
-    return df.withColumn("_range", _range_of(keys, cuts, types))
-
-
-def ordered_index(
-    df: DataFrame,
-    order: Sequence[Column],
-    *,
-    name: str = "_pos",
-    sums: dict[str, Column] | None = None,
-    rows_per_range: int = ROWS_PER_RANGE,
-    seed: int = 7,
-) -> DataFrame:
+def ordered_index(df: DataFrame, order: Sequence[Column], *, name: str = "_pos", sums: dict[str, Column] | None = None) -> DataFrame:
     """Add the 1-based position of each row in ascending ``order``.
 
     ``order`` must be non-null and unique per row (end it with an id); negate
     numeric columns for descending order.  ``sums`` maps output names to
     columns whose running totals (current row included) are added as well.
-    Runs one count and one bounded sample eagerly to size the ranges.
+    The ranges are written to the checkpoint folder, so every later step sees
+    the same ones.
     """
     sums = sums or {}
     keys = [f"_key{i}" for i in range(len(order))]
     values = {f"_sum_{out}": c for out, c in sums.items()}
-    keyed = materialize(df.withColumns(dict(zip(keys, order))).withColumns(values))
-    ranged = _with_ranges(keyed, keys, rows_per_range, seed)
+    keyed = df.withColumns(dict(zip(keys, order))).withColumns(values)
+    dealt = keyed.repartitionByRange(*keys).sortWithinPartitions(*keys).drop(*keys)
+    placed = materialize(dealt.withColumn("_id", F.monotonically_increasing_id()))
+    ranged = placed.withColumn("_range", F.shiftright("_id", PLACE_BITS)).withColumn(
+        "_local", F.col("_id").bitwiseAND(F.lit((1 << PLACE_BITS) - 1)) + 1
+    )
 
     per_range = ranged.groupBy("_range").agg(
         F.count(F.lit(1)).alias("_range_rows"),
@@ -94,17 +50,13 @@ def ordered_index(
         F.coalesce(F.sum("_range_rows").over(before), F.lit(0)).alias("_range_offset"),
         *[F.coalesce(F.sum(f"_range{v}").over(before), F.lit(0)).alias(f"_offset{v}") for v in values],
     )
-    inside = Window.partitionBy("_range").orderBy(*keys)
-    running = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = ranged.withColumn("_local", F.row_number().over(inside)).withColumns(
-        {f"_local{v}": F.sum(v).over(running) for v in values}
-    )
-    # One row per range (at most MAX_RANGES rows), so the broadcast is bounded.
-    out = numbered.join(F.broadcast(offsets), "_range").withColumn(
-        name, (F.col("_local") + F.col("_range_offset")).cast("long")
-    )
+    if values:
+        running = Window.partitionBy("_range").orderBy("_local").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ranged = ranged.withColumns({f"_local{v}": F.sum(v).over(running) for v in values})
+    # One row per range, of which there are as many as shuffle partitions.
+    out = ranged.join(F.broadcast(offsets), "_range").withColumn(name, (F.col("_local") + F.col("_range_offset")).cast("long"))
     out = out.withColumns({o: F.col(f"_local{v}") + F.col(f"_offset{v}") for o, v in zip(sums, values)})
-    drop = ["_range", "_local", "_range_offset", *keys, *values]
+    drop = ["_id", "_range", "_local", "_range_offset", *values]
     drop += [f"_local{v}" for v in values] + [f"_offset{v}" for v in values]
     return out.drop(*drop)
 

@@ -136,7 +136,11 @@ def test_ordered_index_across_many_ranges(spark):
     rng = np.random.default_rng(3)
     vals = [(int(i), int(v)) for i, v in enumerate(rng.integers(0, 5, 200))]
     df = spark.createDataFrame(vals, "id long, v long")
-    out = ordered_index(df, [F.col("v"), F.col("id")], rows_per_range=7, sums={"run": F.col("v")}).collect()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # else so few rows are one range
+    try:
+        out = ordered_index(df, [F.col("v"), F.col("id")], sums={"run": F.col("v")}).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     expected = sorted(vals, key=lambda t: (t[1], t[0]))
     pos = {r.id: r._pos for r in out}
     run = {r.id: r.run for r in out}

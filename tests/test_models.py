@@ -54,16 +54,22 @@ def brute_dbscan(x, ids, eps, min_samples):
     return label, core
 
 
-@pytest.mark.parametrize("eps,min_samples", [(0.5, 5), (0.3, 4), (1.5, 5)])
-def test_dbscan_equals_brute_force(spark, eps, min_samples):
+@pytest.mark.parametrize("eps,min_samples,few_pairs", [(0.5, 5, 4096), (0.3, 4, 1), (1.5, 5, 4)])
+def test_dbscan_equals_brute_force(spark, eps, min_samples, few_pairs):
     df, pts = planted_points(spark)
     got = {r.CustomerID: (r.DBSCAN_Cluster, r.is_core)
-           for r in dbscan.dbscan(df, clustering.Z_COLUMNS, eps, min_samples).collect()}
+           for r in dbscan.dbscan(df, clustering.Z_COLUMNS, eps, min_samples, few_pairs=few_pairs).collect()}
     ids = np.arange(len(pts))
     label, core = brute_dbscan(pts, ids, eps, min_samples)
     assert got == {int(i): (int(label[i]), bool(core[i])) for i in ids}
 
 
+def test_dbscan_summary_counts_labels(spark):
+    table = spark.createDataFrame([(1, 0, True), (2, 0, False), (3, 4, True), (4, -1, False)], "id long, DBSCAN_Cluster int, is_core boolean")
+    assert tuple(dbscan.dbscan_summary(table).first()) == (2, 1, 2)
+    assert tuple(dbscan.dbscan_summary(table.where("DBSCAN_Cluster < 0")).first()) == (0, 1, 0)
+
+
 def test_silhouette_equals_brute_force(spark):
     df, pts = planted_points(spark)
     labels_np = np.array([min(i // 40, 3) for i in range(len(pts))])
@@ -87,8 +93,10 @@ def test_silhouette_equals_brute_force(spark):
 
 def test_kmeans_recovers_planted_clusters(spark):
     df, _ = planted_points(spark)
-    model = clustering.fit_kmeans(df, 3, n_init=3, max_iter=50)
-    out = clustering.kmeans_assign(df, model).collect()
+    fits = clustering.fit_kmeans(df, [3, 4], n_init=3, max_iter=50)
+    out = clustering.kmeans_assign(df, fits[3]).collect()
+    assert sum(r.dist**2 for r in out) == pytest.approx(fits[3].inertia, rel=1e-3)
+    assert fits[4].inertia < fits[3].inertia
     by_group = {}
     for r in out:
         if r.CustomerID < 120:
@@ -97,6 +105,18 @@ def test_kmeans_recovers_planted_clusters(spark):
     assert len({next(iter(v)) for v in by_group.values()}) == 3
 
 
+def test_kmeans_sweep_laws(spark):
+    df, pts = planted_points(spark)
+    table, fits = clustering.kmeans_sweep(df, range(2, 6), n_init=4)
+    rows = {r.k: r for r in table.collect()}
+    assert sorted(rows) == sorted(fits) == [2, 3, 4, 5]
+    assert [k for k, r in rows.items() if r.is_best] == [max(rows, key=lambda k: (rows[k].silhouette, -k))]
+    assert all(-1 <= r.silhouette <= 1 for r in rows.values())
+    for k, fit in fits.items():  # a converged fit: centres are the means of the customers nearest to them
+        own = ((pts[:, None] - fit.centres) ** 2).sum(2).argmin(1)
+        np.testing.assert_allclose(fit.centres, [pts[own == c].mean(0) for c in range(k)], atol=1e-3)
+
+
 def test_pca_laws(spark):
     df, _ = planted_points(spark)
     z = df.select("CustomerID", *[(F.col(c) - F.avg(c).over(Window.partitionBy())).alias(c) for c in clustering.Z_COLUMNS])
