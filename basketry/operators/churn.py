@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.columns import elapsed_days, line_amount, stable_hash
 from basketry.functions.ordering import index_within, ordered_index
+from basketry.operators import rfm
 
 FEATURE_COLUMNS = [
     "total_revenue",
@@ -42,61 +43,81 @@ def cutoff_of(tx: DataFrame, days: int = 90) -> Column:
     return tx.select(F.max("InvoiceDate") - F.expr(f"INTERVAL {int(days)} DAY")).scalar()
 
 
-def history_lines(tx: DataFrame, days: int = 90) -> DataFrame:
-    """Lines sold at or before the cutoff."""
-    return tx.filter(F.col("InvoiceDate") <= cutoff_of(tx, days))
+def customer_totals(tx: DataFrame, cutoff: Column) -> DataFrame:
+    """Per customer, aggregates of all lines and of those up to the cutoff, from one pass over the lines.
 
-
-def churn_features(
-    tx: DataFrame, scores: DataFrame | None = None, days: int = 90, with_segment: bool = False
-) -> DataFrame:
-    """One row per customer with a line up to the cutoff: behaviour features
-    over those lines, RFM scores from ``scores`` and the churn label.
-
-    One grouping pass: history features are conditional aggregates and the
-    label is whether the customer's last line is at or before the cutoff.
+    Churn features, labels and RFM scores over either part follow from this
+    table alone.
     """
-    cutoff = cutoff_of(tx, days)
     ts = F.col("InvoiceDate")
     hist = ts <= cutoff
 
     def on_hist(c: Column) -> Column:
         return F.when(hist, c)
 
-    agg = tx.groupBy("CustomerID").agg(
-        F.count_if(hist).alias("_hist_lines"),
-        F.sum(on_hist(line_amount())).alias("_revenue"),
-        F.sum(on_hist(line_amount())).cast("double").alias("_rev_d"),
-        F.count_distinct(on_hist(F.col("InvoiceNo"))).alias("order_count"),
-        F.count_distinct(on_hist(F.col("StockCode"))).alias("unique_products"),
+    return tx.groupBy("CustomerID").agg(
+        F.max(ts).alias("last_any"),
+        F.count_distinct("InvoiceNo").alias("orders_any"),
+        F.sum(line_amount()).alias("revenue_any"),
+        F.count_if(hist).alias("lines"),
+        F.sum(on_hist(line_amount())).alias("revenue"),
+        F.count_distinct(on_hist(F.col("InvoiceNo"))).alias("orders"),
+        F.count_distinct(on_hist(F.col("StockCode"))).alias("products"),
         F.avg(on_hist(F.col("Quantity"))).alias("avg_qty"),
         F.stddev_samp(on_hist(F.col("Quantity"))).alias("std_qty"),
-        F.max(on_hist(ts)).alias("_last"),
-        F.min(on_hist(ts)).alias("_first"),
-        F.count_if(hist & (ts >= cutoff - F.expr("INTERVAL 30 DAY"))).alias("purchase_freq_30d"),
-        F.max(ts).alias("_last_any"),
+        F.max(on_hist(ts)).alias("last"),
+        F.min(on_hist(ts)).alias("first"),
+        F.count_if(hist & (ts >= cutoff - F.expr("INTERVAL 30 DAY"))).alias("lines_30d"),
+    )
+
+
+def totals_rfm(totals: DataFrame, history_only: bool = False) -> DataFrame:
+    """RFM scores and segments from ``customer_totals``, over all lines or those up to the cutoff."""
+    part = "" if history_only else "_any"
+    seen = totals.where("lines > 0") if history_only else totals
+    snapshot = seen.select(F.max(f"last{part}") + F.expr("INTERVAL 1 DAY")).scalar()
+    return rfm.scored_segments(
+        seen.select(
+            "CustomerID",
+            elapsed_days(F.col(f"last{part}"), snapshot).alias("Recency"),
+            F.col(f"orders{part}").cast("long").alias("Frequency"),
+            F.col(f"revenue{part}").cast("double").alias("Monetary"),
+            F.col(f"revenue{part}").alias("_monetary"),
+        )
     )
-    feats = agg.filter(F.col("_hist_lines") > 0).select(
+
+
+def churn_features(
+    tx: DataFrame, scores: DataFrame | None = None, days: int = 90, with_segment: bool = False
+) -> DataFrame:
+    """One row per customer with a line up to the cutoff: behaviour features
+    over those lines, RFM scores from ``scores`` and the churn label."""
+    cutoff = cutoff_of(tx, days)
+    return totals_features(customer_totals(tx, cutoff), cutoff, scores, with_segment)
+
+
+def totals_features(totals: DataFrame, cutoff: Column, scores: DataFrame | None = None, with_segment: bool = False) -> DataFrame:
+    """``churn_features`` from ``customer_totals``; the label is whether the
+    customer's last line is at or before the cutoff."""
+    feats = totals.where("lines > 0").select(
         "CustomerID",
-        F.coalesce(F.col("_revenue").cast("double"), F.lit(0.0)).alias("total_revenue"),
-        F.coalesce(F.col("_rev_d") / F.col("_hist_lines"), F.lit(0.0)).alias("avg_order_value"),
-        F.col("order_count").cast("long"),
-        F.col("unique_products").cast("long"),
+        F.coalesce(F.col("revenue").cast("double"), F.lit(0.0)).alias("total_revenue"),
+        F.coalesce(F.col("revenue").cast("double") / F.col("lines"), F.lit(0.0)).alias("avg_order_value"),
+        F.col("orders").cast("long").alias("order_count"),
+        F.col("products").cast("long").alias("unique_products"),
         F.coalesce("avg_qty", F.lit(0.0)).alias("avg_qty"),
         F.coalesce("std_qty", F.lit(0.0)).alias("std_qty"),
-        elapsed_days(F.col("_last"), cutoff).alias("recency_days"),
-        elapsed_days(F.col("_first"), F.col("_last")).alias("tenure_days"),
-        F.col("purchase_freq_30d").cast("long"),
-        (F.col("_last_any") <= cutoff).cast("int").alias("churned"),
+        elapsed_days(F.col("last"), cutoff).alias("recency_days"),
+        elapsed_days(F.col("first"), F.col("last")).alias("tenure_days"),
+        F.col("lines_30d").cast("long").alias("purchase_freq_30d"),
+        (F.col("last_any") <= cutoff).cast("int").alias("churned"),
     )
     if scores is None:
         return feats
     extra = ["Segment"] if with_segment else []
     joined = feats.join(scores.select("CustomerID", *SCORE_COLUMNS, *extra), "CustomerID", "left")
     filled = {c: F.coalesce(F.col(c), F.lit(0)).cast("int") for c in SCORE_COLUMNS}
-    return joined.withColumns(filled).select(
-        "CustomerID", *FEATURE_COLUMNS, *extra, "churned"
-    )
+    return joined.withColumns(filled).select("CustomerID", *FEATURE_COLUMNS, *extra, "churned")
 
 
 def churn_rate(feats: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions.columns import line_amount
+from basketry.functions.columns import line_amount, materialize
 from basketry.sources.tables import SALE_COLUMNS
 
 CLEANED_COLUMNS = [
@@ -88,6 +88,15 @@ def clean_transactions(tx: DataFrame) -> DataFrame:
     )
 
 
+def latest_sale(tx: DataFrame) -> Column:
+    """Time of the last line that cleaning keeps, as a scalar; repeated lines need not be dropped for it.
+
+    The one row is written, so the lines are read once however often it is used.
+    """
+    kept = tx.transform(parse_invoice_date).transform(drop_cancellations).transform(drop_null_customers).transform(keep_positive_lines)
+    return materialize(kept.agg(F.max("InvoiceDate").alias("latest"))).scalar()
+
+
 def cleaning_funnel(tx: DataFrame) -> DataFrame:
     """Rows left after each rule, rows removed by it and the share of raw rows.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions.columns import elapsed_days, line_amount
+from basketry.functions.columns import elapsed_days, line_amount, materialize
 from basketry.functions.ordering import ordered_index
 
 RFM_COLUMNS = [
@@ -85,7 +85,12 @@ def segment_of(r: Column, f: Column, total: Column) -> Column:
 
 def rfm_segments(tx: DataFrame, snapshot: Column | None = None) -> DataFrame:
     """One row per customer with R, F, M scores, their sum and a segment."""
-    base = rfm_base(tx, snapshot)
+    return scored_segments(rfm_base(tx, snapshot))
+
+
+def scored_segments(base: DataFrame) -> DataFrame:
+    """Scores and segment of each row of ``rfm_base``, which is written once and then read for each score."""
+    base = materialize(base)
     scored = (
         base.transform(recency_score)
         .transform(lambda d: rank_score(d, "Frequency", "F_Score"))

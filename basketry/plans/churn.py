@@ -6,23 +6,30 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.columns import materialize
-from basketry.operators import churn, churn_model, rfm
-from basketry.plans.sales import WITH_CLEANED, cleaned_lines, rfm_cte
+from basketry.operators import churn, churn_model, cleaning
+from basketry.plans.sales import WITH_CLEANED, rfm_cte
 from basketry.session import job_dir
-from basketry.sources.tables import write_stage
+from basketry.sources.tables import read_invoice_lines, write_stage
 
 log = logging.getLogger(__name__)
 
 
+def _customer_totals(spark: SparkSession, base_dir: str) -> tuple[DataFrame, Column]:
+    """Customer aggregates and the cutoff; the lines are read twice, once for the date of the last."""
+    raw = read_invoice_lines(spark, base_dir)
+    cutoff = cleaning.latest_sale(raw) - F.expr("INTERVAL 90 DAY")
+    return materialize(churn.customer_totals(cleaning.clean_transactions(raw), cutoff)), cutoff
+
+
 def churn_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Churn features with RFM scores over all lines (the label period
     included), the way the churn stage scores customers."""
-    tx = cleaned_lines(spark, base_dir)
-    return churn.churn_features(tx, rfm.rfm_segments(tx))
+    totals, cutoff = _customer_totals(spark, base_dir)
+    return churn.totals_features(totals, cutoff, churn.totals_rfm(totals))
 
 
 def churn_features(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -35,9 +42,8 @@ def churn_features(spark: SparkSession, base_dir: str, out_dir: str | None = Non
 def churn_features_at_cutoff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Churn features whose RFM scores and segment use only lines up to the
     cutoff, so no score looks into the label period."""
-    tx = cleaned_lines(spark, base_dir)
-    scores = rfm.rfm_segments(churn.history_lines(tx))
-    return churn.churn_features(tx, scores, with_segment=True)
+    totals, cutoff = _customer_totals(spark, base_dir)
+    return churn.totals_features(totals, cutoff, churn.totals_rfm(totals, history_only=True), with_segment=True)
 
 
 def churn_rate(spark: SparkSession, base_dir: str) -> DataFrame:
