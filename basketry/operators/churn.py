@@ -147,6 +147,16 @@ def churn_risk_bands(scores: DataFrame) -> DataFrame:
     )
 
 
+def probability_histogram(scores: DataFrame, bins: int = 40) -> DataFrame:
+    """Customers in each of ``bins`` equal parts of [0, 1], empty ones too; a probability of 1 is in the last."""
+    own = F.least(F.floor(F.col("churn_probability") * bins) + 1, F.lit(bins)).cast("int")
+    counts = scores.groupBy(own.alias("bin")).agg(F.count(F.lit(1)).alias("customers"))
+    edges = scores.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
+    return edges.join(counts, "bin", "left").select(
+        "bin", ((F.col("bin") - 1) / bins).alias("bin_lo"), (F.col("bin") / bins).alias("bin_hi"), F.coalesce("customers", F.lit(0)).alias("customers")
+    )
+
+
 # ----------------------------------------------------------- splits
 
 

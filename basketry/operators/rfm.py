@@ -7,11 +7,13 @@ customer id, so a long run of equal values still fills all five scores.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.columns import elapsed_days, line_amount, materialize
-from basketry.functions.ordering import ordered_index
+from basketry.functions.ordering import index_within, ordered_index
 
 RFM_COLUMNS = [
     "CustomerID",
@@ -100,3 +102,69 @@ def scored_segments(base: DataFrame) -> DataFrame:
     return scored.withColumn("RFM_Score", total.cast("int")).withColumn(
         "Segment", segment_of(F.col("R_Score"), F.col("F_Score"), F.col("RFM_Score"))
     ).select(*RFM_COLUMNS)
+
+
+def segments_within(base: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """``scored_segments`` inside each group: percentile edges, ranks and
+    their number are taken over the rows of the same group only."""
+    probs = F.array(*[F.lit(i / 5) for i in range(1, 5)])
+    base = materialize(base)
+    sizes = base.groupBy(*groups).agg(F.percentile("Recency", probs).alias("_edges"), F.count(F.lit(1)).alias("_n"))
+    below = sum((F.col("Recency") > F.col("_edges")[i]).cast("int") for i in range(4))
+    scored = base.join(sizes, list(groups)).withColumn("R_Score", (F.lit(5) - below).cast("int"))
+    for order, out in (("Frequency", "F_Score"), ("_monetary", "M_Score")):
+        scored = index_within(scored, groups, [F.col(order), F.col("CustomerID")], name="_r")
+        share = F.try_divide((F.col("_r") - 1) * 5, (F.col("_n") - 1).cast("double"))
+        scored = scored.withColumn(out, F.coalesce(F.greatest(F.lit(1), F.ceil(share)), F.lit(1)).cast("int")).drop("_r")
+    total = (F.col("R_Score") + F.col("F_Score") + F.col("M_Score")).cast("int")
+    segment = segment_of(F.col("R_Score"), F.col("F_Score"), total)
+    return scored.withColumns({"RFM_Score": total, "Segment": segment}).select(*groups, *RFM_COLUMNS)
+
+
+def country_segments(tx: DataFrame) -> DataFrame:
+    """RFM scores and segments within each country, from that country's lines alone."""
+    base = tx.groupBy("Country", "CustomerID").agg(
+        F.max("InvoiceDate").alias("_last"), F.count_distinct("InvoiceNo").alias("Frequency"), F.sum(line_amount()).alias("_monetary")
+    )
+    return segments_within(_with_values(base, snapshot_of(tx)), ["Country"])
+
+
+def _with_values(base: DataFrame, snapshot: Column) -> DataFrame:
+    values = {"Recency": elapsed_days(F.col("_last"), snapshot), "Monetary": F.col("_monetary").cast("double")}
+    return base.withColumns(values).withColumn("Frequency", F.col("Frequency").cast("long"))
+
+
+def monthly_states(tx: DataFrame) -> DataFrame:
+    """What each customer had bought by the end of every month since its first purchase.
+
+    A month adds its last purchase, its amount and the invoices first seen in
+    it; running totals per customer turn these into states, so each line is
+    read once however many months follow it.
+    """
+    month = F.trunc("InvoiceDate", "month")
+    invoices = tx.groupBy("CustomerID", "InvoiceNo").agg(F.min("InvoiceDate").alias("InvoiceDate"))
+    invoices = invoices.groupBy("CustomerID", month.alias("month")).agg(F.count(F.lit(1)).alias("new_invoices"))
+    changes = tx.groupBy("CustomerID", month.alias("month")).agg(F.max("InvoiceDate").alias("last"), F.sum(line_amount()).alias("amount"))
+    changes = materialize(changes.join(invoices, ["CustomerID", "month"], "left"))
+    final = changes.select(F.max("month")).scalar()
+    months = changes.groupBy("CustomerID").agg(F.min("month").alias("first"))
+    months = months.select("CustomerID", F.explode(F.sequence("first", final, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    so_far = Window.partitionBy("CustomerID").orderBy("month")
+    return months.join(changes, ["CustomerID", "month"], "left").select(
+        "month",
+        "CustomerID",
+        F.max("last").over(so_far).alias("_last"),
+        F.sum("new_invoices").over(so_far).alias("Frequency"),
+        F.sum("amount").over(so_far).alias("_monetary"),
+    )
+
+
+def segment_migration(tx: DataFrame) -> DataFrame:
+    """Customers by their segment at a month's end and at the end of the month before; 'New' without a line by then."""
+    states = materialize(monthly_states(tx))
+    latest = states.groupBy("month").agg((F.max("_last") + F.expr("INTERVAL 1 DAY")).alias("_snapshot"))  # a row per month
+    base = _with_values(states.join(F.broadcast(latest), "month"), F.col("_snapshot")).drop("_snapshot")
+    segments = segments_within(base, ["month"])
+    before = F.lag("Segment", 1, "New").over(Window.partitionBy("CustomerID").orderBy("month"))
+    moves = segments.select("month", before.alias("from_segment"), F.col("Segment").alias("to_segment"))
+    return moves.groupBy("month", "from_segment", "to_segment").agg(F.count(F.lit(1)).cast("long").alias("customers"))

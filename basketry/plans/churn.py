@@ -3,7 +3,6 @@ and explanations."""
 
 from __future__ import annotations
 
-import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,8 +14,6 @@ from basketry.plans.sales import WITH_CLEANED, rfm_cte
 from basketry.session import job_dir
 from basketry.sources.tables import read_invoice_lines, write_stage
 
-log = logging.getLogger(__name__)
-
 
 def _customer_totals(spark: SparkSession, base_dir: str) -> tuple[DataFrame, Column]:
     """Customer aggregates and the cutoff; the lines are read twice, once for the date of the last."""
@@ -59,7 +56,7 @@ def stratified_folds(spark: SparkSession, base_dir: str) -> DataFrame:
     return churn.stratified_folds(split.filter(F.col("split") == "train"))
 
 
-def _split_features(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def split_features(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     feats = materialize(churn_feature_table(spark, base_dir))
     split = materialize(churn.stratified_split(feats))
     train = feats.join(split.filter(F.col("split") == "train").select("CustomerID"), "CustomerID")
@@ -67,7 +64,7 @@ def _split_features(spark: SparkSession, base_dir: str) -> tuple[DataFrame, Data
     return feats, train, test
 
 
-def _fit(spark: SparkSession, train: DataFrame, tune: bool) -> churn_model.GBTClassificationModel:
+def fitted_model(train: DataFrame, tune: bool = False) -> churn_model.GBTClassificationModel:
     params = churn_model.TreeParams()
     if tune and train.count() > 200:
         folds = churn.stratified_folds(train)
@@ -79,8 +76,8 @@ def train_churn_model(spark: SparkSession, base_dir: str, tune: bool = False, ou
     """Fit boosted trees on the training split, save the model and report
     test-set AUC, precision in the top 20% and accuracy."""
     out_dir = out_dir or job_dir(spark, "train_churn_model")
-    _, train, test = _split_features(spark, base_dir)
-    model = _fit(spark, train, tune)
+    _, train, test = split_features(spark, base_dir)
+    model = fitted_model(train, tune)
     model.write().overwrite().save(os.path.join(out_dir, "churn_model"))
     metrics = churn_model.evaluate(model, test)
     row = (train.count(), test.count(), metrics["test_auc"], metrics["test_precision_at_20"], metrics["test_accuracy"])
@@ -90,14 +87,14 @@ def train_churn_model(spark: SparkSession, base_dir: str, tune: bool = False, ou
 
 
 def score_customers(spark: SparkSession, base_dir: str) -> DataFrame:
-    feats, train, _ = _split_features(spark, base_dir)
-    return churn_model.score(_fit(spark, train, False), feats)
+    feats, train, _ = split_features(spark, base_dir)
+    return churn_model.score(fitted_model(train), feats)
 
 
 def tune_churn_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seeded 20-trial search over 3 stratified folds of the training split;
     no rows when the training split has 200 rows or fewer."""
-    _, train, _ = _split_features(spark, base_dir)
+    _, train, _ = split_features(spark, base_dir)
     if train.count() <= 200:
         return spark.createDataFrame(
             [], "trial int, n_trees int, max_depth int, learning_rate double, row_sample double, "
@@ -106,17 +103,23 @@ def tune_churn_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return churn_model.tune(train, churn.stratified_folds(train))
 
 
+def churn_probability_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many customers are how likely to leave?"""
+    return churn.probability_histogram(score_customers(spark, base_dir))
+
+
 def shap_values(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or job_dir(spark, "shap_values")
-    _, train, _ = _split_features(spark, base_dir)
-    model = _fit(spark, train, False)
+    _, train, _ = split_features(spark, base_dir)
+    model = fitted_model(train)
     return churn_model.shap_values(model, train, os.path.join(out_dir, "churn_model"))
 
 
 def predict_churn(spark: SparkSession, base_dir: str, tune: bool = False, out_dir: str | None = None) -> DataFrame:
     """Churn stage: write features with labels, train on the stratified 80%,
-    log test metrics, save the model and per-feature contributions, write
-    and return the banded scores of every customer."""
+    write test metrics, confusion matrix and classification report, save the
+    model and per-feature contributions, write and return the banded scores of
+    every customer."""
     out_dir = out_dir or job_dir(spark, "predict_churn")
     feats = churn_feature_table(spark, base_dir)
     write_stage(feats, os.path.join(out_dir, "churn_features"))
@@ -124,13 +127,16 @@ def predict_churn(spark: SparkSession, base_dir: str, tune: bool = False, out_di
     split = materialize(churn.stratified_split(feats))
     train = feats.join(split.filter(F.col("split") == "train").select("CustomerID"), "CustomerID")
     test = feats.join(split.filter(F.col("split") == "test").select("CustomerID"), "CustomerID")
-    model = _fit(spark, train, tune)
+    model = fitted_model(train, tune)
     model_path = os.path.join(out_dir, "churn_model")
-    test_scores = churn_model.score(model, test)
-    log.info("test AUC %s (target 0.88)", churn.roc_auc(test_scores).first()["auc"])
-    log.info("test precision in the top 20%% %s (target 0.75)", churn.precision_at_k(test_scores).first()["precision"])
-    log.info("confusion matrix %s", [tuple(r) for r in churn.confusion_matrix(test_scores).collect()])
-    log.info("classification report %s", [tuple(r) for r in churn.classification_report(test_scores).collect()])
+    test_scores = materialize(churn_model.score(model, test))
+    metrics = churn.roc_auc(test_scores).select("auc").crossJoin(churn.precision_at_k(test_scores).select("precision"))  # a row each
+    for name, table in (
+        ("test_metrics", metrics),
+        ("confusion_matrix", churn.confusion_matrix(test_scores)),
+        ("classification_report", churn.classification_report(test_scores)),
+    ):
+        write_stage(table, os.path.join(out_dir, name))
     write_stage(churn_model.shap_values(model, train, model_path), os.path.join(out_dir, "feature_contributions"))
     bands = churn.churn_risk_bands(churn_model.score(model, feats))
     write_stage(bands, os.path.join(out_dir, "churn_scores"))

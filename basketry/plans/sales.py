@@ -13,7 +13,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.operators import cleaning, reports, rfm, timeseries
+from basketry.functions.columns import materialize
+from basketry.operators import baskets, cleaning, reports, rfm, timeseries
 from basketry.sources.tables import read_invoice_lines
 
 
@@ -42,6 +43,21 @@ def customer_rfm_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     return customer_rfm(spark, base_dir)
 
 
+def country_rfm_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Segments of customers among those of their own country."""
+    return rfm.country_segments(cleaned_lines(spark, base_dir))
+
+
+def segment_migration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Who is won, lost or kept: moves between segments from month end to month end."""
+    return rfm.segment_migration(materialize(cleaned_lines(spark, base_dir).select("CustomerID", "InvoiceNo", "InvoiceDate", "Quantity", "UnitPrice")))
+
+
+def basket_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products bought together, for cross-selling displays."""
+    return baskets.basket_pairs(cleaned_lines(spark, base_dir))
+
+
 def daily_revenue_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return timeseries.rolling_features(daily_series(spark, base_dir))
 
@@ -196,6 +212,70 @@ CUSTOMER_RFM_CTE = rfm_cte()
 
 WITH_RFM = f"{WITH_CLEANED}, {CUSTOMER_RFM_CTE}"
 
+
+
+def grouped_rfm_sql(group: str) -> str:
+    """RFM scores within each ``group``, from the CTE ``base`` with its
+    customers' last_ts, Frequency, monetary_exact and snapshot."""
+    return f"""
+rec AS (
+  SELECT {group}, CustomerID, CAST(floor(date_diff('microsecond', last_ts, snapshot) / 86400000000.0) AS INTEGER) AS Recency,
+         CAST(Frequency AS BIGINT) AS Frequency, CAST(monetary_exact AS DOUBLE) AS Monetary, monetary_exact FROM base),
+edges AS (SELECT {group}, quantile_cont(Recency, [0.2, 0.4, 0.6, 0.8]) AS e, count(*) AS n FROM rec GROUP BY {group}),
+ranked AS (
+  SELECT rec.*, n, row_number() OVER (PARTITION BY {group} ORDER BY Frequency, CustomerID) AS rf,
+         row_number() OVER (PARTITION BY {group} ORDER BY monetary_exact, CustomerID) AS rm,
+         5 - ((Recency > e[1])::INT + (Recency > e[2])::INT + (Recency > e[3])::INT + (Recency > e[4])::INT) AS R_Score
+  FROM rec JOIN edges USING ({group})),
+scored AS (
+  SELECT {group}, CustomerID, Recency, Frequency, Monetary, CAST(R_Score AS INTEGER) AS R_Score,
+         CAST(CASE WHEN n = 1 THEN 1 ELSE greatest(1, ceil(5.0 * (rf - 1) / (n - 1))) END AS INTEGER) AS F_Score,
+         CAST(CASE WHEN n = 1 THEN 1 ELSE greatest(1, ceil(5.0 * (rm - 1) / (n - 1))) END AS INTEGER) AS M_Score
+  FROM ranked),
+segments AS (
+  SELECT *, R_Score + F_Score + M_Score AS RFM_Score,
+         CASE WHEN R_Score + F_Score + M_Score >= 13 THEN 'Champions'
+              WHEN R_Score >= 4 AND F_Score >= 3 THEN 'Loyal Customers'
+              WHEN R_Score >= 3 AND F_Score = 1 THEN 'Potential Loyalists'
+              WHEN R_Score <= 2 AND F_Score >= 3 THEN 'At-Risk'
+              WHEN R_Score = 1 AND F_Score = 1 THEN 'Lost'
+              ELSE 'Others' END AS Segment
+  FROM scored)
+"""
+
+
+COUNTRY_RFM_SEGMENTS_SQL = f"""{WITH_CLEANED},
+base AS (SELECT Country, CustomerID, max(InvoiceDate) AS last_ts, count(DISTINCT InvoiceNo) AS Frequency,
+                sum(Quantity * UnitPrice) AS monetary_exact,
+                (SELECT max(InvoiceDate) + INTERVAL 1 DAY FROM cleaned) AS snapshot
+         FROM cleaned GROUP BY Country, CustomerID),
+{grouped_rfm_sql('Country')}
+SELECT * FROM segments"""
+
+SEGMENT_MIGRATION_SQL = f"""{WITH_CLEANED},
+months AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(InvoiceDate)), max(InvoiceDate), INTERVAL 1 MONTH)) AS DATE) AS month
+           FROM cleaned),
+seen AS (SELECT months.month AS month, CustomerID, InvoiceNo, InvoiceDate, Quantity, UnitPrice
+         FROM months JOIN cleaned ON InvoiceDate < months.month + INTERVAL 1 MONTH),
+snaps AS (SELECT month, max(InvoiceDate) + INTERVAL 1 DAY AS snapshot FROM seen GROUP BY month),
+base AS (SELECT month, CustomerID, max(InvoiceDate) AS last_ts, count(DISTINCT InvoiceNo) AS Frequency,
+                sum(Quantity * UnitPrice) AS monetary_exact, any_value(snapshot) AS snapshot
+         FROM seen JOIN snaps USING (month) GROUP BY month, CustomerID),
+{grouped_rfm_sql('month')}
+SELECT a.month, coalesce(b.Segment, 'New') AS from_segment, a.Segment AS to_segment, count(*) AS customers
+FROM segments a LEFT JOIN segments b ON b.CustomerID = a.CustomerID AND b.month = a.month - INTERVAL 1 MONTH
+GROUP BY ALL"""
+
+BASKET_PAIRS_SQL = f"""{WITH_CLEANED},
+items AS (SELECT DISTINCT InvoiceNo, StockCode FROM cleaned),
+single AS (SELECT StockCode, count(*) AS invoices FROM items GROUP BY StockCode),
+n AS (SELECT count(DISTINCT InvoiceNo) AS n FROM items),
+pairs AS (SELECT a.StockCode AS product_a, b.StockCode AS product_b, count(*) AS pair_invoices
+          FROM items a JOIN items b ON a.InvoiceNo = b.InvoiceNo AND a.StockCode < b.StockCode GROUP BY ALL)
+SELECT product_a, product_b, pair_invoices, x.invoices AS invoices_a, y.invoices AS invoices_b,
+       CAST(pair_invoices AS DOUBLE) / n AS support, CAST(pair_invoices AS DOUBLE) * n / (x.invoices * y.invoices) AS lift
+FROM pairs, n, single x, single y WHERE x.StockCode = product_a AND y.StockCode = product_b"""
+
 DAILY_REVENUE_CTE = """
 daily AS (SELECT Date AS ds, CAST(sum(Quantity * UnitPrice) AS DOUBLE) AS y FROM cleaned GROUP BY Date)
 """
