@@ -31,7 +31,7 @@ from basketry.llm import sketch
 from basketry.llm.components import components, joined
 from basketry.llm.hashing import ascii_lower, hashed_words, mix, row_slices, text_bytes, window_hashes
 from basketry.llm.storage import saved, without
-from basketry.llm.workers import prepare_workers
+from basketry.llm.workers import prepare_workers, tidy
 
 #: Similarity as a ratio of integers, so that the bound is exact.
 OVER, UNDER = 4, 5
@@ -77,6 +77,7 @@ def _parity(tokens: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+@tidy
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each document, and at the end the task's token counts."""
     names = ["doc_id", "n", "set_id", *PARITY, "block", "counts"]
@@ -121,7 +122,7 @@ def _prefixes(common):
                     ["token", "set_id", "n", "place"],
                 )
 
-    return run
+    return tidy(run)
 
 
 def _may_reach(n1, p1, n2, p2):
@@ -130,6 +131,7 @@ def _may_reach(n1, p1, n2, p2):
     return (UNDER + OVER) * best >= OVER * (n1 + n2)
 
 
+@tidy
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pair the next neighbours of each list; pass on the lists that hold more sets than that.
 
@@ -173,6 +175,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         carry, sent = [x[-NEAR - 1 :] for x in (token, ids, n, place)], sent[-NEAR - 1 :]
 
 
+@tidy
 def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(sketch.CELLS, np.int32)
     for batch in batches:
@@ -205,9 +208,10 @@ def _sets(wanted):
             if ids:
                 yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, pa.binary())], ["set_id", "tokens"])
 
-    return run
+    return tidy(run)
 
 
+@tidy
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = np.zeros(len(batch), bool)

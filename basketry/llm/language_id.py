@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from basketry.llm.hashing import BLOCK_BYTES, row_slices, text_bytes
 from basketry.llm.labelled import held_out, training_sample
-from basketry.llm.workers import prepare_workers
+from basketry.llm.workers import prepare_workers, release_memory
 
 #: Cells of the hashed trigram histogram.
 CELLS = 4096
@@ -165,6 +165,7 @@ def prediction(model: Model, spark: SparkSession) -> Column:
             gap[rows] = top[:, -1] - (top[:, -2] if shares.shape[1] > 1 else 0)
         blank = ~np.array(letters.to_numpy(zero_copy_only=False), bool)
         best[blank], score[blank], gap[blank] = len(model.languages), 0, 0
+        release_memory()
         return pa.StructArray.from_arrays(
             [names.take(pa.array(best)), pa.array(score), pa.array(gap < MARGIN)], ["lang_pred", "score", "ambiguous"]
         )

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from basketry.llm.storage import saved
-from basketry.llm.workers import prepare_workers
+from basketry.llm.workers import prepare_workers, tidy
 
 SEQUENCE = 2048
 END_OF_TEXT = 1
@@ -121,7 +121,7 @@ def _cut(path: str):
             gc.enable()
             encoder.forget()  # the worker lives on and serves other steps
 
-    return run
+    return tidy(run)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str) -> DataFrame:
