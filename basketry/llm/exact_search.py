@@ -139,13 +139,13 @@ def top_k(vectors: DataFrame, is_query, k: int = 10) -> DataFrame:
     ``vectors`` has ``vec_id`` and ``vector``, an array of integers; the
     condition ``is_query`` picks the queries.  Returns ``query_id, rank,
     vec_id, score`` with rank from 1; ties go to the smaller ``vec_id``.
-    Rows with a null id, a null vector or a null in it take no part.  Vectors
+    Rows with a null id, a null or empty vector or a null in it take no part.  Vectors
     must have one length.  Rows that repeat an id count once, with the
     greatest vector.
     """
     spark = vectors.sparkSession
     prepare_workers(spark)
-    rows = vectors.where("vec_id is not null and vector is not null and not exists(vector, x -> x is null)").select(
+    rows = vectors.where("vec_id is not null and vector is not null and size(vector) > 0 and not exists(vector, x -> x is null)").select(
         F.col("vec_id").cast("long").alias("vec_id"), F.col("vector").cast("array<long>").alias("vector"), is_query.alias("asks")
     )
     size = rows.agg(F.count("*").alias("n"), F.count_if("asks").alias("queries")).first()
