@@ -26,7 +26,7 @@ SALE_FIELDS = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate
 FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 INTEGER = r"^[+-]?[0-9]+$"
 NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-DATE_FORMAT = "M/d/yyyy H:mm"
+DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}:[0-9]{2})$"
 
 
 def mark_resent(files: DataFrame) -> DataFrame:
@@ -73,7 +73,8 @@ def _typed(lines: DataFrame) -> DataFrame:
     qty, date, price = field(3), field(4), field(5)
     n_ok = F.size(fields) == 8
     qty_ok = qty.rlike(INTEGER) & qty.try_cast("int").isNotNull()
-    ts = F.try_to_timestamp(date, F.lit(DATE_FORMAT)).cast("timestamp_ntz")
+    # Rewritten and cast, not parsed as an instant: a till's clock knows nothing of the session's time zone.
+    ts = F.when(date.rlike(DATE), F.regexp_replace(date, DATE, "$3-$1-$2 $4:00").try_cast("timestamp_ntz"))
     date_ok = ts.isNotNull()
     price_ok = (price == "") | price.rlike(NUMBER)
     reason = (

@@ -9,7 +9,7 @@ import pytest
 from basketry.operators.forecast import adf_pvalue
 from basketry.operators.inventory import inventory_what_if, what_if_delta
 from basketry.operators.reports import revenue_year_month
-from basketry.sources.uploads import load_uploads
+from basketry.sources.uploads import load_uploads, parse_uploads
 
 
 def test_adf_pvalue_joins_up_at_its_switch_point():
@@ -43,3 +43,21 @@ def test_till_files_with_only_bad_lines_load_nothing(spark, tmp_path):
     )
     result = load_uploads(spark, files, str(tmp_path))
     assert dict(result.dtypes)["file_id"] == "bigint" and result.count() == 0
+
+
+def test_till_times_do_not_depend_on_the_time_zone(spark):
+    # A made-up till file with a sale in the hour that London's clocks skip.
+    content = (
+        b"InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\n"
+        b"1,A,x,2,3/31/2024 1:30,1,1.0,France\n2,A,x,2,2/30/2024 1:30,1,1.0,France\n"
+    )
+    files = spark.createDataFrame(
+        [(1, "till.csv", dt.datetime(2024, 4, 1), bytearray(content))], "file_id long, file_name string, received_at timestamp_ntz, content binary"
+    )
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/London")
+    try:
+        found = [(r.InvoiceDate, r.reason) for r in parse_uploads(files).orderBy("line_no").collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found == [(dt.datetime(2024, 3, 31, 1, 30), None), (None, "date")]
