@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm import sketch
-from basketry.llm.hashing import ascii_lower, mix, row_slices, span_hashes, text_bytes, window_hashes, word_spans
+from basketry.llm.hashing import ascii_lower, row_slices, span_hashes, text_bytes, window_hashes, word_spans
 from basketry.llm.storage import saved, without
-from basketry.llm.workers import prepare_workers
+from basketry.llm.workers import prepare_workers, tidy
 
 WINDOW = 8
 #: Share of a question's words that must lie in matching windows.
@@ -127,7 +127,7 @@ def _windows(marks=None, sizes=None):
                         if marks is None:
                             ok = inside & new & telling
                         else:  # the questions' windows tell enough
-                            ok = inside & new & marks.value[sketch.cell_of(form)] & marks.value[sketch.cell_of(mix(form))]
+                            ok = inside & new & marks.value[sketch.cell_of(form)] & marks.value[sketch.cell_of(form, sketch.SECOND)]
                         at = np.flatnonzero(ok)
                         if not len(at):
                             continue
@@ -145,17 +145,7 @@ def _windows(marks=None, sizes=None):
                             ["id", "hash", "place", "size", "n_words", "slots"],
                         )
 
-    return run
-
-
-def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(sketch.CELLS, np.int32)
-    for batch in batches:
-        hashes = batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
-        counts[sketch.cell_of(hashes)] = 1
-        counts[sketch.cell_of(mix(hashes))] = 1
-    for block, part in sketch.blocks(counts):
-        yield pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), pa.array([part], pa.binary())], ["block", "counts"])
+    return tidy(run)
 
 
 SCHEMA = "id long, hash long, place long, size long, n_words long, slots array<long>"
@@ -176,9 +166,10 @@ def leaked_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     prepare_workers(spark)
     asked = benchmark.select(F.col("item_id").cast("long").alias("id"), "text").where("id is not null and text is not null")
-    asked = saved(asked.mapInArrow(_windows(), SCHEMA), "question_windows").distinct()
-    marks = spark.sparkContext.broadcast(sketch.summed(asked.select("hash").mapInArrow(_mark, "block long, counts binary")) > 0)
-    sizes = spark.sparkContext.broadcast([r[0] for r in asked.select("size").distinct().collect()])  # WINDOW values at most
+    windows = saved(asked.mapInArrow(_windows(), SCHEMA), "question_windows")
+    asked = windows.distinct()
+    marks = spark.sparkContext.broadcast(sketch.marked(windows, "hash", (sketch.FIRST, sketch.SECOND)))
+    sizes = spark.sparkContext.broadcast([r[0] for r in windows.select("size").distinct().collect()])  # WINDOW values at most
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("id is not null")
     found = texts.mapInArrow(_windows(marks, sizes), SCHEMA).select(
         F.col("id").alias("doc_id"), "hash", F.col("place").alias("doc_place"), F.col("slots").alias("doc_slots")

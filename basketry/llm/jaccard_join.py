@@ -175,15 +175,6 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         carry, sent = [x[-NEAR - 1 :] for x in (token, ids, n, place)], sent[-NEAR - 1 :]
 
 
-@tidy
-def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(sketch.CELLS, np.int32)
-    for batch in batches:
-        counts[sketch.cell_of(mix(batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)))] = 1
-    for block, part in sketch.blocks(counts):
-        yield pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), pa.array([part], pa.binary())], ["block", "counts"])
-
-
 def _sets(wanted):
     """Emit the sets whose identifier falls in a marked cell, each once per task at most."""
 
@@ -195,7 +186,7 @@ def _sets(wanted):
                 if not len(tokens):
                     continue
                 one = _set_id(tokens)
-                if one in seen or not marks[sketch.cell_of(mix(np.array([one]).view(np.uint64)))[0]]:
+                if one in seen or not marks[sketch.cell_of(np.array([one]).view(np.uint64))[0]]:
                     continue
                 if len(seen) < 1_000_000:  # copies beyond that are dropped by the next step
                     seen.add(one)
@@ -227,10 +218,10 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _linked(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """Keep the pairs ``a, b`` whose whole sets are similar enough."""
     spark = texts.sparkSession
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    wanted = spark.sparkContext.broadcast(sketch.summed(ends.mapInArrow(_mark, "block long, counts binary")) > 0)
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id"))
+    wanted = spark.sparkContext.broadcast(sketch.marked(ends, "set_id"))
     found = texts.mapInArrow(_sets(wanted), "set_id long, tokens binary")
-    sets = saved(found.join(ends, "set_id", "left_semi").dropDuplicates(["set_id"]), "sets")
+    sets = saved(found.join(ends.distinct(), "set_id", "left_semi").dropDuplicates(["set_id"]), "sets")
     full = (
         pairs.join(sets.select(F.col("set_id").alias("a"), F.col("tokens").alias("x")), "a")
         .join(sets.select(F.col("set_id").alias("b"), F.col("tokens").alias("y")), "b")

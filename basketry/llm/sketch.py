@@ -7,14 +7,35 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: Cells of a table; its size does not depend on the data.
 CELLS = 1 << 21
 BLOCK = 1 << 16
+#: Lowest of the 21 bits of a hashed key that name its cell, and of those that name a second one.
+FIRST, SECOND = 43, 22
 
 
-def cell_of(keys: np.ndarray) -> np.ndarray:
-    return (keys >> np.uint64(43)).astype(np.int64)
+def cell_of(keys: np.ndarray, low: int = FIRST) -> np.ndarray:
+    return ((keys >> np.uint64(low)) & np.uint64(CELLS - 1)).astype(np.int64)
+
+
+def marked(keys: DataFrame, column: str, lows: tuple[int, ...] = (FIRST,)) -> np.ndarray:
+    """Mark the cells that hold a key of ``column``; null keys mark none.
+
+    Spark's bitmap functions do it without Python workers, and the driver
+    gets at most 64 rows of 4 KB.
+    """
+    cell = F.explode(F.array(*(F.shiftrightunsigned(column, low).bitwiseAND(F.lit(CELLS - 1)) + 1 for low in lows)))
+    cells = keys.where(F.col(column).isNotNull()).select(cell.alias("cell"))
+    bits = cells.groupBy(F.bitmap_bucket_number("cell").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bits")
+    )
+    marks = np.zeros(CELLS, bool)
+    for row in bits.collect():
+        part = np.unpackbits(np.frombuffer(row["bits"], np.uint8), bitorder="little")
+        marks[(row["bucket"] - 1) * len(part) : row["bucket"] * len(part)] = part
+    return marks
 
 
 def blocks(counts: np.ndarray) -> Iterator[tuple[int, bytes]]:
