@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.columns import materialize
-from basketry.operators import churn, churn_model, cleaning
-from basketry.plans.sales import WITH_CLEANED, rfm_cte
+from basketry.operators import churn, churn_model, cleaning, summaries
+from basketry.plans.sales import WITH_CLEANED, cleaned_lines, rfm_cte
 from basketry.session import job_dir
 from basketry.sources.tables import read_invoice_lines, write_stage
 
@@ -143,6 +143,11 @@ def predict_churn(spark: SparkSession, base_dir: str, tune: bool = False, out_di
     return spark.read.parquet(os.path.join(out_dir, "churn_scores"))
 
 
+def customer_lifetime_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where does money spent on keeping customers pay off?  Projected revenue of every scored customer."""
+    return summaries.lifetime_value(cleaned_lines(spark, base_dir), predict_churn(spark, base_dir))
+
+
 # ------------------------------------------------------ reference SQL
 
 

@@ -101,7 +101,8 @@ CSV_LINES_SCHEMA = T.StructType(
 def read_transactions(spark: SparkSession, path: str, date_format: str = "M/d/yyyy H:mm") -> DataFrame:
     """Invoice lines from Latin-1 CSV files with a header.
 
-    Quoted fields may hold commas and doubled quotes.  Lines that do not fit
+    Quoted fields may hold commas, line breaks and doubled quotes.  One task
+    reads a file, so large histories should come in several.  Lines that do not fit
     the schema keep their text in ``_corrupt`` (the other columns null), so
     callers can quarantine them instead of failing the read."""
     return (
@@ -110,6 +111,7 @@ def read_transactions(spark: SparkSession, path: str, date_format: str = "M/d/yy
         .option("encoding", "ISO-8859-1")
         .option("quote", '"')
         .option("escape", '"')
+        .option("multiLine", True)
         .option("timestampNTZFormat", date_format)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", "_corrupt")

@@ -10,6 +10,7 @@ from decimal import Decimal
 import pytest
 
 from basketry.operators import cleaning, returns
+from basketry.operators.summaries import lifetime_value
 from basketry.plans import summaries
 from basketry.plans.sales import cleaned_lines
 from basketry.sources import uploads
@@ -86,3 +87,25 @@ def test_both_channels(spark, request, folder, tmp_path):
     assert len(rows) == len(feed | tills)
     assert {tuple(r)[:-1] for r in rows if r["channel"] == "feed"} == feed
     assert {tuple(r)[:-1] for r in rows if r["channel"] == "till"} == tills - feed
+
+
+def test_value_of_customers(spark, tiny_dir):
+    tx = cleaned_lines(spark, tiny_dir)
+    lines = tx.collect()
+    latest = max(r["InvoiceDate"] for r in lines)
+    own = defaultdict(list)
+    for r in lines:
+        own[r["CustomerID"]].append(r)
+    # scores made up for the test; the youngest customers have none, as they have no churn label either
+    scores = {c: (c % 11) / 10 for c, rs in own.items() if (latest - min(r["InvoiceDate"] for r in rs)).days >= 90}
+    rows = lifetime_value(tx, spark.createDataFrame(list(scores.items()), "CustomerID long, churn_probability double")).collect()
+    assert {r["CustomerID"] for r in rows} == set(scores)
+    for r in rows:
+        bought = own[r["CustomerID"]]
+        days = (latest - min(b["InvoiceDate"] for b in bought)).days
+        assert r["observed_days"] == days
+        assert r["orders_per_year"] == pytest.approx(365 * len({b["InvoiceNo"] for b in bought}) / days)
+        yearly = 365 * sum(b["TotalAmount"] for b in bought) / days
+        assert r["projected_revenue"] == pytest.approx(yearly * (1 - scores[r["CustomerID"]]))
+    ranked = sorted(rows, key=lambda r: (-r["projected_revenue"], r["CustomerID"]))
+    assert [r["value_rank"] for r in ranked] == list(range(1, len(rows) + 1))
