@@ -57,6 +57,11 @@ def job_dir(spark: SparkSession, name: str, run_id: str | None = None) -> str:
     return os.path.join(shared_dir(spark), "basketry", name, run_id)
 
 
+def lasting_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder of a job that goes on where its last run over ``source`` stopped."""
+    return job_dir(spark, name, uuid.uuid5(uuid.NAMESPACE_URL, source.rstrip("/")).hex[:12])
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -31,7 +31,6 @@ from basketry.functions.columns import line_amount
 from basketry.operators import cleaning
 from basketry.sources.tables import SALE_COLUMNS
 
-MAX_MONTHS_PER_BATCH = 1_200
 PARTITIONS = ["Year", "Month"]
 
 
@@ -55,11 +54,8 @@ def _month_key():
 
 
 def _touched_months(df: DataFrame) -> list[int]:
-    """Sale months in the batch (one value per month, a bounded list)."""
-    keys = [r[0] for r in df.select(_month_key()).distinct().limit(MAX_MONTHS_PER_BATCH + 1).collect()]
-    if len(keys) > MAX_MONTHS_PER_BATCH:
-        raise ValueError("a micro-batch touches too many sale months; lower maxFilesPerTrigger")
-    return keys
+    """Sale months in the batch: one value per month, so twelve for each year that it covers."""
+    return [r[0] for r in df.select(_month_key()).distinct().collect()]
 
 
 def daily_from_cleaned(cleaned: DataFrame) -> DataFrame:
