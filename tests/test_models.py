@@ -117,6 +117,21 @@ def test_kmeans_sweep_laws(spark):
         np.testing.assert_allclose(fit.centres, [pts[own == c].mean(0) for c in range(k)], atol=1e-3)
 
 
+def test_kmeans_passes_over_the_customers_stay_few(spark):
+    """Customers without clear clusters, more than the first centres settle on."""
+    pts = np.random.default_rng(3).normal(size=(3 * clustering.START_ROWS, 3))
+    df = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(pts)], "CustomerID long, z_recency double, z_frequency double, z_monetary double")
+    spark.sparkContext.setJobGroup("kmeans", "fit of one table")
+    try:
+        fit = clustering.fit_kmeans(df, [8], n_init=4)[8]
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("kmeans")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    own = ((pts[:, None] - fit.centres) ** 2).sum(2).argmin(1)
+    np.testing.assert_allclose(fit.centres, [pts[own == c].mean(0) for c in range(8)], atol=1e-3)
+    assert len(jobs) < 30
+
+
 def test_pca_laws(spark):
     df, _ = planted_points(spark)
     z = df.select("CustomerID", *[(F.col(c) - F.avg(c).over(Window.partitionBy())).alias(c) for c in clustering.Z_COLUMNS])
