@@ -17,6 +17,14 @@ def sold(spark, rows):
     )
 
 
+def test_repeats_are_dropped_by_more_tasks_for_more_lines(spark, monkeypatch):
+    lines = sold(spark, [(str(i % 90), "A", "France", 1, 1) for i in range(100)])
+    monkeypatch.setattr(cleaning, "LINES_PER_TASK", 10)
+    cleaned = cleaning.clean_transactions(lines)
+    assert cleaned.rdd.getNumPartitions() == 10
+    assert cleaned.count() == 90
+
+
 def test_cube_counts_invoices_and_customers_that_span_groups(spark):
     rows = [("1", "A", "France", 1, 1), ("1", "A", "France", 1, 2), ("1", "A", "Spain", 2, 1), ("1", "B", "Spain", 1, 2),
             ("2", "A", "France", 1, 1), ("2", "B", "France", 2, 2), ("3", "A", "Spain", 2, 2), ("3", "A", "Spain", 3, 2)]
