@@ -6,6 +6,7 @@ import datetime as dt
 import itertools
 
 from basketry.operators import cleaning, summaries
+from basketry.plans.inventory import export_reorder_list
 from basketry.sources.tables import INVOICE_LINES_SCHEMA
 
 
@@ -38,3 +39,17 @@ def test_cube_counts_invoices_and_customers_that_span_groups(spark):
             groups.setdefault(key, []).append(r)
         want |= {k: (2.0 * len(g), len(g), len({r[0] for r in g}), len({r[3] for r in g})) for k, g in groups.items()}
     assert got == want
+
+
+def test_long_reorder_lists_are_written_by_several_tasks(spark, tiny_dir, tmp_path):
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, False)
+    try:
+        rows = export_reorder_list(spark, tiny_dir, str(tmp_path / "list.csv"))
+        parts = [spark.read.csv(str(p), header=True, escape='"').collect() for p in sorted((tmp_path / "list.csv").glob("part-*"))]
+        assert len([p for p in parts if p]) > 1
+        assert sum(map(len, parts)) == rows.count()
+    finally:
+        spark.conf.unset(name)
+    codes = [r["StockCode"] for p in parts for r in p]
+    assert codes == sorted(codes)
