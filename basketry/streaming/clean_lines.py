@@ -3,14 +3,13 @@
 A Structured Streaming query reads arriving raw lines and hands each
 micro-batch to ``foreachBatch``:
 
-1. the batch is cleaned with the batch rules and de-duplicated within
-   itself;
-2. lines already present in the cleaned table are removed by an anti-join
-   that reads only the sale-month partitions the batch touches, so a repeat
-   arriving weeks later is still caught and a replayed batch adds nothing;
-3. the remaining lines are appended to the cleaned table (partitioned by
-   sale ``Year`` and ``Month``);
-4. every touched month of the daily revenue table is recomputed from the
+1. lines that no cleaning rule drops are grouped with the lines that the
+   cleaned table already has for the same sale months; only these month
+   partitions are read;
+2. of each group without a stored line one copy is appended to the cleaned
+   table (partitioned by sale ``Year`` and ``Month``), so a repeat arriving
+   weeks later is still caught and a replayed batch adds nothing;
+3. every touched month of the daily revenue table is recomputed from the
    cleaned table and overwritten in place (dynamic partition overwrite),
    so late lines update days that were already emitted.
 
@@ -24,8 +23,9 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from basketry.functions.columns import line_amount
 from basketry.operators import cleaning
@@ -34,28 +34,50 @@ from basketry.sources.tables import SALE_COLUMNS
 PARTITIONS = ["Year", "Month"]
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def _read_or_none(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return None
         raise
 
 
-def clean_batch(raw: DataFrame) -> DataFrame:
-    """Batch cleaning rules (cancellations, guests, repeats within the
-    batch, non-positive lines) and derived columns."""
-    return cleaning.clean_transactions(raw)
+def overwrite_partitions(df: DataFrame, path: str, *columns: str) -> None:
+    """Replace those partitions of a table that ``df`` has rows for."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
 
 
-def _month_key():
-    return F.col("Year") * 100 + F.col("Month")
+def _month(year: Column, month: Column) -> Column:
+    return year * 100 + month
 
 
-def _touched_months(df: DataFrame) -> list[int]:
-    """Sale months in the batch: one value per month, so twelve for each year that it covers."""
-    return [r[0] for r in df.select(_month_key()).distinct().collect()]
+def append_new_lines(spark: SparkSession, raw_batch: DataFrame, cleaned_path: str, **others: Column) -> tuple[DataFrame, dict[str, list]] | None:
+    """Clean a batch of raw lines and append those that the table does not hold yet.
+
+    Lines of the batch are grouped together with the stored lines of the same
+    sale months, which finds repeats within the batch and of earlier batches in
+    one pass.  Returns all stored lines of these months and the distinct values
+    that ``others`` (columns with few values) have in the batch, or None for a
+    batch without valid lines.
+    """
+    batch = cleaning.valid_lines(raw_batch).select(*SALE_COLUMNS)
+    sold = _month(F.year("InvoiceDate"), F.month("InvoiceDate"))
+    found = batch.agg(F.collect_set(sold).alias("months"), *[F.collect_set(c).alias(name) for name, c in others.items()]).first().asDict()
+    months = found.pop("months")  # one value per month, so twelve for each year that the batch covers
+    if not months:
+        return None
+    schema = cleaning.derive_line_columns(batch).select(*cleaning.CLEANED_COLUMNS).schema
+    stored = _read_or_none(spark, cleaned_path, schema)
+    touched = _month(F.col("Year"), F.col("Month")).isin(months)
+    lines = batch.withColumn("_new", F.lit(True))
+    if stored is not None:
+        lines = lines.unionByName(stored.filter(touched).select(*SALE_COLUMNS, F.lit(False).alias("_new")))
+    # Nearly all lines differ, so they are dealt out first instead of being grouped where they were read.
+    new = lines.repartition(*SALE_COLUMNS).groupBy(*SALE_COLUMNS).agg(F.every("_new").alias("_new")).filter("_new")
+    new = cleaning.derive_line_columns(new).select(*cleaning.CLEANED_COLUMNS)
+    new.write.mode("append").partitionBy(*PARTITIONS).parquet(cleaned_path)
+    return spark.read.schema(schema).parquet(cleaned_path).filter(touched), found
 
 
 def daily_from_cleaned(cleaned: DataFrame) -> DataFrame:
@@ -66,44 +88,12 @@ def daily_from_cleaned(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def apply_batch(spark: SparkSession, raw_batch: DataFrame, cleaned_path: str, daily_path: str | None) -> int:
-    """Merge one micro-batch of raw lines; returns the number of new lines."""
-    batch = clean_batch(raw_batch).persist()
-    try:
-        months = _touched_months(batch)
-        if not months:
-            return 0
-        existing = _read_or_none(spark, cleaned_path)
-        new = batch
-        if existing is not None:
-            seen = existing.filter(_month_key().isin(months)).select(*SALE_COLUMNS, "Date")
-            # Null-safe: lines with a null description must match too.
-            new = batch.alias("b").join(
-                seen.alias("s"),
-                [F.col(f"b.{c}").eqNullSafe(F.col(f"s.{c}")) for c in [*SALE_COLUMNS, "Date"]],
-                "left_anti",
-            )
-        new = new.select(*cleaning.CLEANED_COLUMNS).persist()
-        added = new.count()
-        if added:
-            new.repartition(*PARTITIONS).write.mode("append").partitionBy(*PARTITIONS).parquet(cleaned_path)
-        new.unpersist()
-        if daily_path is not None:
-            cleaned = spark.read.parquet(cleaned_path).filter(_month_key().isin(months))
-            conf = "spark.sql.sources.partitionOverwriteMode"
-            previous = spark.conf.get(conf, None)
-            spark.conf.set(conf, "dynamic")
-            try:
-                daily = daily_from_cleaned(cleaned).withColumn("sale_month", F.date_format("ds", "yyyyMM"))
-                daily.repartition("sale_month").write.mode("overwrite").partitionBy("sale_month").parquet(daily_path)
-            finally:
-                if previous is None:
-                    spark.conf.unset(conf)
-                else:
-                    spark.conf.set(conf, previous)
-        return added
-    finally:
-        batch.unpersist()
+def apply_batch(spark: SparkSession, raw_batch: DataFrame, cleaned_path: str, daily_path: str | None) -> None:
+    """Merge one micro-batch of raw lines into the cleaned lines and the daily revenue."""
+    merged = append_new_lines(spark, raw_batch, cleaned_path)
+    if merged and daily_path is not None:
+        daily = daily_from_cleaned(merged[0]).withColumn("sale_month", F.date_format("ds", "yyyyMM"))
+        overwrite_partitions(daily.repartition("sale_month"), daily_path, "sale_month")
 
 
 def start_cleaning_stream(

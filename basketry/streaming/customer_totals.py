@@ -1,20 +1,21 @@
 """Upsert per-customer purchase totals, one batch of arriving lines at a time.
 
-State is two tables partitioned by a hash bucket of the customer id:
+State is three tables:
 
-* ``lines``: every distinct cleaned line merged so far;
+* ``lines``: every distinct cleaned line merged so far, by sale month;
+* ``invoices``: one row per sale month, customer and invoice with its first
+  and last sale time, amount and lines, by sale month;
 * ``totals``: one row per customer (first and last purchase, distinct
-  invoices, revenue, lines).
-
-A batch is cleaned, lines already stored are removed by an anti-join that
-reads only the buckets the batch touches, and the remaining lines are
-appended.  The totals of the touched buckets are then recomputed from the
-stored lines and written over those bucket partitions only (dynamic
-partition overwrite): existing customers are updated, new ones inserted,
-other buckets are not read or written.  Re-running a batch finds no new
-lines and rewrites the same totals; merging batches one by one or together
-gives the same table, because every total is a min, max, sum or distinct
-count over the stored lines.
+  invoices, revenue, lines), by a hash bucket of the customer id.
+
+A batch is cleaned and its new lines are appended.  The invoices of the sale
+months in the batch are then summed again from their lines, and the totals of
+the buckets in the batch from all invoices: existing customers are updated,
+new ones inserted, other buckets are not written.  So a merge reads the lines
+of the months that it changes, not those of the whole history.  Re-running a
+batch finds no new lines and rewrites the same rows, also after a stop between
+the writes; merging batches one by one or together gives the same table,
+because every total is a min, max, sum or distinct count over the stored lines.
 """
 
 from __future__ import annotations
@@ -24,10 +25,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.functions.columns import line_amount, materialize
-from basketry.operators import cleaning
-from basketry.sources.tables import SALE_COLUMNS
-from basketry.streaming.clean_lines import _read_or_none
+from basketry.functions.columns import line_amount
+from basketry.streaming.clean_lines import PARTITIONS, append_new_lines, overwrite_partitions
 
 BUCKETS = 64
 TOTAL_COLUMNS = ["CustomerID", "first_purchase", "last_purchase", "Frequency", "Monetary", "n_lines"]
@@ -37,56 +36,40 @@ def _bucket() -> F.Column:
     return F.pmod(F.xxhash64("CustomerID"), F.lit(BUCKETS)).cast("int")
 
 
-def _overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, column: str) -> None:
-    conf = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(conf, None)
-    spark.conf.set(conf, "dynamic")
-    try:
-        df.repartition(column).write.mode("overwrite").partitionBy(column).parquet(path)
-    finally:
-        if previous is None:
-            spark.conf.unset(conf)
-        else:
-            spark.conf.set(conf, previous)
-
-
-def merge_batch(spark: SparkSession, raw_batch: DataFrame, state_dir: str) -> int:
-    """Merge one batch of raw invoice lines; returns the number of new lines.
-
-    The new lines are checkpointed (cutting their lineage from the lines
-    table they were compared with) and appended; then the totals of every
-    touched bucket are recomputed from the stored lines and overwritten.
-    Recomputing even when nothing was added makes a re-run after a stop
-    between the two writes complete the merge."""
-    lines_path = os.path.join(state_dir, "lines")
-    totals_path = os.path.join(state_dir, "totals")
-    batch = materialize(cleaning.clean_transactions(raw_batch).select(*SALE_COLUMNS, _bucket().alias("bucket")))
-    touched = [r[0] for r in batch.select("bucket").distinct().collect()]
-    if not touched:
-        return 0
-    stored = _read_or_none(spark, lines_path)
-    new = batch
-    if stored is not None:
-        seen = stored.filter(F.col("bucket").isin(touched))
-        new = batch.alias("b").join(
-            seen.alias("s"),
-            [F.col(f"b.{c}").eqNullSafe(F.col(f"s.{c}")) for c in SALE_COLUMNS],
-            "left_anti",
-        )
-    new = materialize(new)
-    added = new.count()
-    if added:
-        new.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(lines_path)
-    lines = spark.read.parquet(lines_path).filter(F.col("bucket").isin(touched))
-    totals = lines.groupBy("CustomerID", "bucket").agg(
+def _invoices(lines: DataFrame) -> DataFrame:
+    """What each invoice adds to its customer's totals, by sale month."""
+    return lines.groupBy(*PARTITIONS, "CustomerID", "InvoiceNo").agg(
         F.min("InvoiceDate").alias("first_purchase"),
         F.max("InvoiceDate").alias("last_purchase"),
-        F.count_distinct("InvoiceNo").cast("long").alias("Frequency"),
         F.sum(line_amount()).cast("decimal(38,4)").alias("Monetary"),
         F.count(F.lit(1)).cast("long").alias("n_lines"),
     )
-    _overwrite_partitions(spark, materialize(totals), totals_path, "bucket")
-    return added
+
+
+def _totals(invoices: DataFrame) -> DataFrame:
+    """An invoice with sales in several months counts once."""
+    return invoices.groupBy("CustomerID", _bucket().alias("bucket")).agg(
+        F.min("first_purchase").alias("first_purchase"),
+        F.max("last_purchase").alias("last_purchase"),
+        F.count_distinct("InvoiceNo").cast("long").alias("Frequency"),
+        F.sum("Monetary").cast("decimal(38,4)").alias("Monetary"),
+        F.sum("n_lines").cast("long").alias("n_lines"),
+    )
+
+
+def merge_batch(spark: SparkSession, raw_batch: DataFrame, state_dir: str) -> None:
+    """Merge one batch of raw invoice lines into the tables below ``state_dir``."""
+    merged = append_new_lines(spark, raw_batch, os.path.join(state_dir, "lines"), buckets=_bucket())
+    if not merged:
+        return
+    lines, found = merged
+    changed = _invoices(lines)
+    invoices_path = os.path.join(state_dir, "invoices")
+    overwrite_partitions(changed.repartition(*PARTITIONS), invoices_path, *PARTITIONS)
+    invoices = spark.read.schema(changed.schema).parquet(invoices_path).filter(_bucket().isin(found["buckets"]))
+    # The number keeps Spark from joining these small parts into one task, which would write all buckets in turn.
+    totals = _totals(invoices).repartition(BUCKETS, "bucket")
+    overwrite_partitions(totals, os.path.join(state_dir, "totals"), "bucket")
 
 
 def read_totals(spark: SparkSession, state_dir: str) -> DataFrame:
