@@ -49,7 +49,8 @@ def overwrite_partitions(df: DataFrame, path: str, *columns: str) -> None:
 
 
 def _month(year: Column, month: Column) -> Column:
-    return year * 100 + month
+    """A number for each sale month, and 0 for lines without a sale time."""
+    return F.coalesce(year * 100 + month, F.lit(0))
 
 
 def append_new_lines(spark: SparkSession, raw_batch: DataFrame, cleaned_path: str, **others: Column) -> tuple[DataFrame, dict[str, list]] | None:
@@ -92,7 +93,7 @@ def apply_batch(spark: SparkSession, raw_batch: DataFrame, cleaned_path: str, da
     """Merge one micro-batch of raw lines into the cleaned lines and the daily revenue."""
     merged = append_new_lines(spark, raw_batch, cleaned_path)
     if merged and daily_path is not None:
-        daily = daily_from_cleaned(merged[0]).withColumn("sale_month", F.date_format("ds", "yyyyMM"))
+        daily = daily_from_cleaned(merged[0].filter(F.col("Date").isNotNull())).withColumn("sale_month", F.date_format("ds", "yyyyMM"))
         overwrite_partitions(daily.repartition("sale_month"), daily_path, "sale_month")
 
 

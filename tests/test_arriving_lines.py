@@ -16,8 +16,9 @@ def arrived(spark, *lines):
 
 
 JANUARY, FEBRUARY = dt.datetime(2024, 1, 30, 9), dt.datetime(2024, 2, 2, 9)
-FIRST = [("1", "mug", JANUARY, 7.0), ("1", None, JANUARY, 7.0), ("1", None, JANUARY, 7.0), ("C2", "mug", JANUARY, 7.0)]
-SECOND = [("1", None, JANUARY, 7.0), ("1", "mug", FEBRUARY, 7.0), ("3", "mug", FEBRUARY, 8.0), ("3", "mug", FEBRUARY, None)]
+UNDATED = ("5", "mug", None, 9.0)
+FIRST = [UNDATED, ("1", "mug", JANUARY, 7.0), ("1", None, JANUARY, 7.0), ("1", None, JANUARY, 7.0), ("C2", "mug", JANUARY, 7.0)]
+SECOND = [("1", None, JANUARY, 7.0), UNDATED, ("1", "mug", FEBRUARY, 7.0), ("3", "mug", FEBRUARY, 8.0), ("3", "mug", FEBRUARY, None)]
 
 
 def test_totals_are_merged_from_changed_months_only(spark, tmp_path):
@@ -29,7 +30,7 @@ def test_totals_are_merged_from_changed_months_only(spark, tmp_path):
     customer_totals.merge_batch(spark, arrived(spark, *SECOND[1:]), state)
     got = {tuple(r) for r in customer_totals.read_totals(spark, state).collect()}
     # invoice 1 has sales in both months and counts once
-    assert got == {(7, JANUARY, FEBRUARY, 1, 9.0, 3), (8, FEBRUARY, FEBRUARY, 1, 3.0, 1)}
+    assert got == {(7, JANUARY, FEBRUARY, 1, 9.0, 3), (8, FEBRUARY, FEBRUARY, 1, 3.0, 1), (9, None, None, 1, 3.0, 1)}
 
 
 def test_a_batch_is_cleaned_and_compared_in_one_pass(spark, tmp_path):
@@ -42,7 +43,8 @@ def test_a_batch_is_cleaned_and_compared_in_one_pass(spark, tmp_path):
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     got = [(r.InvoiceNo, r.Description, r.InvoiceDate) for r in clean_lines.read_cleaned(spark, str(tmp_path)).collect()]
-    assert sorted(got, key=str) == sorted([("1", "mug", JANUARY), ("1", None, JANUARY), ("1", "mug", FEBRUARY), ("3", "mug", FEBRUARY)], key=str)
+    kept = [("1", "mug", JANUARY), ("1", None, JANUARY), ("1", "mug", FEBRUARY), ("3", "mug", FEBRUARY), UNDATED[:3]]
+    assert sorted(got, key=str) == sorted(kept, key=str)
     days = {(r.ds, r.y, r.n_lines, r.n_invoices) for r in clean_lines.read_daily(spark, str(tmp_path)).collect()}
     assert days == {(JANUARY.date(), 6.0, 2, 1), (FEBRUARY.date(), 6.0, 2, 2)}
     assert len(jobs) <= 3 * 9
