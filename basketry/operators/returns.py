@@ -30,7 +30,7 @@ def settled_lines(tx: DataFrame) -> DataFrame:
         tx.transform(cleaning.parse_invoice_date)
         .transform(cleaning.drop_null_customers)
         .where(sale | (F.col("Quantity") < 0))
-        .transform(cleaning.dedup_lines)
+        .transform(cleaning.dedup_lines, tx.count(), PRODUCT_OF_CUSTOMER)
         .withColumn("is_return", F.col("Quantity") < 0)
     )
     pile = Window.partitionBy(*PRODUCT_OF_CUSTOMER)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 
-from basketry.operators import cleaning, summaries
+from basketry.operators import cleaning, returns, summaries
 from basketry.plans.inventory import export_reorder_list
 from basketry.sources.tables import INVOICE_LINES_SCHEMA
 
@@ -26,6 +26,14 @@ def test_repeats_are_dropped_by_more_tasks_for_more_lines(spark, monkeypatch):
     assert cleaned.count() == 90
 
 
+def test_returns_are_settled_by_more_tasks_for_more_lines(spark, monkeypatch):
+    lines = sold(spark, [(str(i), str(i % 40), "France", 1, 1) for i in range(100)])
+    monkeypatch.setattr(cleaning, "LINES_PER_TASK", 10)
+    settled = returns.settled_lines(lines)
+    assert settled.rdd.getNumPartitions() == 10
+    assert settled.where("taken = 0").count() == 100
+
+
 def test_cube_counts_invoices_and_customers_that_span_groups(spark):
     rows = [("1", "A", "France", 1, 1), ("1", "A", "France", 1, 2), ("1", "A", "Spain", 2, 1), ("1", "B", "Spain", 1, 2),
             ("2", "A", "France", 1, 1), ("2", "B", "France", 2, 2), ("3", "A", "Spain", 2, 2), ("3", "A", "Spain", 3, 2)]
